@@ -50,7 +50,8 @@ def stay_price(daily_price: Column | str, stay_nights: Column | str) -> Column:
     """List price of a stay: daily price times (nights + 1), clamped to DECIMAL(10,2)."""
     raw = _c(daily_price).cast("decimal(20,2)") * (_c(stay_nights).cast("bigint") + F.lit(1))
     limit = F.lit(STAY_PRICE_LIMIT).cast("decimal(20,2)")
-    return F.least(F.greatest(raw, -limit), limit).cast(STAY_PRICE_TYPE)
+    # least/greatest skip nulls, so a null price must be kept null explicitly.
+    return F.when(raw.isNotNull(), F.least(F.greatest(raw, -limit), limit)).cast(STAY_PRICE_TYPE)
 
 
 def strict_date(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stay_analytics.plans import reports
+from stay_analytics.plans import availability, pricing, reports
 from stay_analytics.session import apply_runtime_settings
 from stay_analytics.sources.tables import load_tables
 
@@ -55,3 +55,42 @@ def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.total_revenue(*_tables(spark, data_dir, "reservation", "guest", "transaksi"))
+
+
+def check_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.check_room_availability(
+        *_tables(spark, data_dir, "room_request", "reservation"))
+
+
+def check_room_availability_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.check_room_availability_dump(
+        *_tables(spark, data_dir, "room_request", "reservation"))
+
+
+def interval_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.interval_overlap_join(
+        *_tables(spark, data_dir, "room_request", "reservation"))
+
+
+def filter_date_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    (reservation,) = _tables(spark, data_dir, "reservation")
+    return availability.filter_date_overlap(reservation, *availability.FILTER_RANGE)
+
+
+def available_rooms_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    room, reservation = _tables(spark, data_dir, "room", "reservation")
+    return availability.available_rooms_in_range(room, reservation,
+                                                 *availability.FREE_ROOM_RANGE)
+
+
+def double_booking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.double_booking_pairs(*_tables(spark, data_dir, "reservation"))
+
+
+def reservation_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.reservation_total_price(*_tables(spark, data_dir, "reservation", "room"))
+
+
+def list_vs_charged_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.list_vs_charged_price(
+        *_tables(spark, data_dir, "reservation", "room", "transaksi"))
