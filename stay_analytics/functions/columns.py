@@ -58,7 +58,7 @@ def strict_date(text: Column | str) -> Column:
     """Parse text that is exactly ``YYYY-MM-DD`` naming a real calendar date, else null."""
     t = _c(text)
     shape = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (F.substring(t, 1, 4) != F.lit("0000"))
-    return F.when(shape, F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(shape, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def name_group_key(name: Column | str) -> Column:

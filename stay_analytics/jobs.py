@@ -9,12 +9,19 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stay_analytics.plans import availability, pricing, reports
-from stay_analytics.session import apply_runtime_settings
+from stay_analytics.plans import availability, ingest, integrity, loading, pricing, reports
+from stay_analytics.schema import PAYMENT_SCHEMA
+from stay_analytics.session import apply_runtime_settings, new_work_dir
+from stay_analytics.sources.store import VersionedStore
 from stay_analytics.sources.tables import load_tables
 
+# Time stamped on payments made by the batch payment job, so reruns agree.
+PAYMENT_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
+
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     apply_runtime_settings(spark)
@@ -94,3 +101,96 @@ def reservation_total_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_vs_charged_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.list_vs_charged_price(
         *_tables(spark, data_dir, "reservation", "room", "transaksi"))
+
+
+# Integrity checks over the seven database tables.
+
+def _database(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> dict:
+    names = integrity.DATABASE_TABLE_NAMES + extra
+    return dict(zip(names, _tables(spark, data_dir, *names)))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.not_null_violations(_database(spark, data_dir))
+
+
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_key_violations(_database(spark, data_dir))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.foreign_key_violations(_database(spark, data_dir))
+
+
+def type_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.type_domain_violations(_database(spark, data_dir, ("reservation_feed",)))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out_dir = new_work_dir(spark, "quarantine")
+    return loading.quarantine_bad_rows(_database(spark, data_dir), out_dir)
+
+
+def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = VersionedStore(spark, new_work_dir(spark, "snapshot"))
+    return loading.snapshot_restore(spark, _database(spark, data_dir), store)
+
+
+# Inserting feed rows into the reservation table.
+
+def _writable_reservations(spark: SparkSession, reservation: DataFrame) -> str:
+    """A writable copy of the stored reservation table, for jobs that append to it."""
+    path = f"{new_work_dir(spark, 'reservations')}/reservation"
+    reservation.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def bulk_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    reservation, feed = _tables(spark, data_dir, "reservation", "reservation_feed")
+    return loading.bulk_insert(spark, _writable_reservations(spark, reservation), feed)
+
+
+def validated_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    guest, room, reservation, feed = _tables(spark, data_dir, "guest", "room", "reservation",
+                                             "reservation_feed")
+    path = _writable_reservations(spark, reservation)
+    report = f"{new_work_dir(spark, 'validated-insert')}/offences"
+    return loading.validated_insert(spark, path, feed, guest, room, report)
+
+
+def auto_increment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.auto_increment_ids(*_tables(spark, data_dir, "reservation", "reservation_feed"))
+
+
+def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    room, feed = _tables(spark, data_dir, "room", "reservation_feed")
+    store = VersionedStore(spark, new_work_dir(spark, "rooms"))
+    return loading.write_room_version(store, ingest.flag_rooms(room, feed.select("room_id")))
+
+
+def _accepted(spark: SparkSession, data_dir: str):
+    guest, room, reservation, feed = _tables(spark, data_dir, "guest", "room", "reservation",
+                                             "reservation_feed")
+    decisions = ingest.decide(feed, guest, room, reservation)
+    return room, reservation, ingest.accepted_reservations(decisions)
+
+
+def process_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    room, _, accepted = _accepted(spark, data_dir)
+    payments = ingest.process_payment(accepted, room, PAYMENT_TIME)
+    path = f"{new_work_dir(spark, 'payments')}/payment"
+    loading.append_rows_typed(path, payments)
+    return spark.read.schema(PAYMENT_SCHEMA).parquet(path)
+
+
+def reservation_overlap_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, reservation, accepted = _accepted(spark, data_dir)
+    return ingest.reservation_overlap_count(accepted, reservation) \
+        .select("reservation_id", "room_id", "overlap_count")
+
+
+def update_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    room, reservation, accepted = _accepted(spark, data_dir)
+    counts = ingest.reservation_overlap_count(accepted, reservation)
+    store = VersionedStore(spark, new_work_dir(spark, "rooms"))
+    return loading.write_room_version(store, ingest.update_room_availability(room, counts))
