@@ -13,7 +13,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stay_analytics.plans import availability, ingest, integrity, loading, pricing, reports
+from stay_analytics.plans import (
+    availability,
+    facilities,
+    guests,
+    ingest,
+    integrity,
+    loading,
+    occupancy,
+    pricing,
+    reports,
+    revenue,
+)
 from stay_analytics.schema import PAYMENT_SCHEMA
 from stay_analytics.session import apply_runtime_settings, new_work_dir
 from stay_analytics.sources.store import VersionedStore
@@ -194,3 +205,82 @@ def update_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ingest.reservation_overlap_count(accepted, reservation)
     store = VersionedStore(spark, new_work_dir(spark, "rooms"))
     return loading.write_room_version(store, ingest.update_room_availability(room, counts))
+
+
+# Occupancy, revenue, guest and amenity analytics.
+
+def room_occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.room_occupancy_by_day(*_tables(spark, data_dir, "reservation"))
+
+
+def room_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.room_utilization(*_tables(spark, data_dir, "room", "reservation"))
+
+
+def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.stay_length_distribution(*_tables(spark, data_dir, "reservation"))
+
+
+def cumulative_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.cumulative_daily_revenue(*_tables(spark, data_dir, "transaksi", "reservation"))
+
+
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_by_month(*_tables(spark, data_dir, "transaksi", "reservation"))
+
+
+def revenue_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_by_room_type(
+        *_tables(spark, data_dir, "room", "reservation", "transaksi"))
+
+
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_rollup(*_tables(spark, data_dir, "transaksi", "reservation", "room"))
+
+
+def top_rooms_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.top_rooms_by_revenue(
+        *_tables(spark, data_dir, "transaksi", "reservation", "room"))
+
+
+def top_spenders_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.top_spenders_by_room_type(
+        *_tables(spark, data_dir, "room", "reservation", "transaksi"))
+
+
+def guest_spend_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_spend_rank(*_tables(spark, data_dir, "reservation", "transaksi"))
+
+
+def guest_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_spending(*_tables(spark, data_dir, "guest", "reservation", "transaksi"))
+
+
+def repeat_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.repeat_guests(*_tables(spark, data_dir, "reservation"))
+
+
+def guest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_cohorts(*_tables(spark, data_dir, "reservation"))
+
+
+def guest_namesake_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_namesake_groups(*_tables(spark, data_dir, "guest"))
+
+
+def facility_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.facility_usage(
+        *_tables(spark, data_dir, "hotelfacility", "facilityreservation", "reservationdetail"))
+
+
+def facility_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.facility_charge_totals(*_tables(spark, data_dir, "transaksi", "hotelfacility"))
+
+
+def facility_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.facility_detail_mismatch(
+        *_tables(spark, data_dir, "reservationdetail", "facilityreservation"))
+
+
+def uncharged_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facilities.uncharged_reservations(*_tables(spark, data_dir, "reservation", "transaksi"))
