@@ -29,6 +29,8 @@ from stay_analytics.schema import PAYMENT_SCHEMA
 from stay_analytics.session import apply_runtime_settings, new_work_dir
 from stay_analytics.sources.store import VersionedStore
 from stay_analytics.sources.tables import load_tables
+from stay_analytics.streaming import aggregates as stream_aggregates
+from stay_analytics.streaming import feed as feed_stream
 
 # Time stamped on payments made by the batch payment job, so reruns agree.
 PAYMENT_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -284,3 +286,57 @@ def facility_detail_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uncharged_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     return facilities.uncharged_reservations(*_tables(spark, data_dir, "reservation", "transaksi"))
+
+
+# Streams over the reservation feed and the charges table.  Each run reads the
+# table file as a stream until no input is left, in a fresh store and checkpoint.
+
+def _run_feed_stream(spark: SparkSession, data_dir: str, sinks: feed_stream.FeedSinks):
+    guest, room, reservation = _tables(spark, data_dir, "guest", "room", "reservation")
+    work = new_work_dir(spark, "feed-stream")
+    store = feed_stream.FeedStore(spark, f"{work}/store")
+    handler = feed_stream.FeedBatchHandler(store, reservation, guest, room, sinks)
+    source = feed_stream.read_feed_stream(spark, data_dir.rstrip("/"), "reservation_feed.parquet")
+    feed_stream.start_feed_stream(source, handler, f"{work}/checkpoint").awaitTermination()
+    return store, room
+
+
+def stream_reservation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _run_feed_stream(spark, data_dir, feed_stream.FeedSinks())
+    return feed_stream.ingest_statuses(store)
+
+
+def stream_process_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    sinks = feed_stream.FeedSinks(payments=True, payment_time=PAYMENT_TIME)
+    store, _ = _run_feed_stream(spark, data_dir, sinks)
+    return feed_stream.payments(store)
+
+
+def stream_update_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, room = _run_feed_stream(spark, data_dir, feed_stream.FeedSinks(rooms=True))
+    return feed_stream.current_rooms(store, room)
+
+
+def stream_double_booking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    store, _ = _run_feed_stream(spark, data_dir, feed_stream.FeedSinks(alerts=True))
+    return feed_stream.alerts(store)
+
+
+def stream_hourly_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_runtime_settings(spark)
+    work = new_work_dir(spark, "hourly-bookings")
+    source = feed_stream.read_feed_stream(spark, data_dir.rstrip("/"), "reservation_feed.parquet")
+    updates = stream_aggregates.hourly_booking_updates(source)
+    table = f"{work}/hourly"
+    stream_aggregates.start_upsert_stream(updates, table, f"{work}/checkpoint").awaitTermination()
+    return stream_aggregates.hourly_bookings(spark, table)
+
+
+def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    reservation, guest = _tables(spark, data_dir, "reservation", "guest")
+    work = new_work_dir(spark, "revenue-stream")
+    charges = stream_aggregates.read_charge_stream(spark, data_dir.rstrip("/"), "transaksi.parquet")
+    updates = stream_aggregates.revenue_updates(charges, reservation, guest)
+    table = f"{work}/revenue"
+    stream_aggregates.start_upsert_stream(updates, table, f"{work}/checkpoint").awaitTermination()
+    return stream_aggregates.revenue_table(spark, table)
