@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stay_analytics.plans import (
+    approximate,
     availability,
+    catalog,
     facilities,
     guests,
     ingest,
@@ -24,6 +26,7 @@ from stay_analytics.plans import (
     pricing,
     reports,
     revenue,
+    schedule,
 )
 from stay_analytics.schema import PAYMENT_SCHEMA
 from stay_analytics.session import apply_runtime_settings, new_work_dir
@@ -340,3 +343,45 @@ def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{work}/revenue"
     stream_aggregates.start_upsert_stream(updates, table, f"{work}/checkpoint").awaitTermination()
     return stream_aggregates.revenue_table(spark, table)
+
+
+# Schedules, identities, approximate figures and the SQL catalog.
+
+def booking_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.booking_islands(*_tables(spark, data_dir, "reservation"))
+
+
+def room_free_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.room_free_gaps(*_tables(spark, data_dir, "reservation"))
+
+
+def guest_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.guest_identity_clusters(*_tables(spark, data_dir, "guest"))
+
+
+def approx_distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_guests_by_month(*_tables(spark, data_dir, "reservation"))
+
+
+def approx_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_occupancy(*_tables(spark, data_dir, "reservation"))
+
+
+def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_stay_quantiles(*_tables(spark, data_dir, "reservation", "transaksi"))
+
+
+def approx_busy_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_busy_rooms(*_tables(spark, data_dir, "reservation"))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("guest", "room", "reservation", "transaksi")
+    catalog.register_views(spark, dict(zip(names, _tables(spark, data_dir, *names))))
+    return spark.sql(catalog.VIEW_ROW_COUNTS_SQL)
+
+
+def register_routines(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ("room", "reservation")
+    catalog.register_routines(spark, dict(zip(names, _tables(spark, data_dir, *names))))
+    return spark.sql(catalog.PRICE_ALL_RESERVATIONS_SQL)

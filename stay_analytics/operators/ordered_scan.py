@@ -12,7 +12,7 @@ different boundaries).  Then:
    partitions, so a proven small bound) gives each partition's offset;
 4. the offsets are broadcast back and combined with the local values.
 
-The order column must be a total order (unique, non-null).
+The order columns must form a total order (unique, non-null).
 """
 
 from __future__ import annotations
@@ -25,27 +25,32 @@ from stay_analytics.session import checkpoint_root, shuffle_partitions
 _PART = "_scan_part"
 
 
-def _ranged(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or shuffle_partitions(spark)
-    fixed = df.repartitionByRange(n, F.col(order_col)).checkpoint(eager=True)
+    fixed = df.repartitionByRange(n, *[F.col(c) for c in order]).checkpoint(eager=True)
     return fixed.withColumn(_PART, F.spark_partition_id())
 
 
-def running_aggregates(df: DataFrame, order_col: str, sums: dict[str, str] | None = None,
+def running_aggregates(df: DataFrame, order_col: str | list[str],
+                       sums: dict[str, str] | None = None,
                        maxes: dict[str, str] | None = None,
-                       partitions: int | None = None) -> DataFrame:
-    """Add inclusive running sums and maxima over ``order_col``.
+                       partitions: int | None = None, inclusive: bool = True) -> DataFrame:
+    """Add running sums and maxima over the order given by ``order_col``.
 
     ``sums`` and ``maxes`` map an output column to the input column it runs
     over.  A running sum treats null as 0; a running max ignores nulls and is
-    null until the first non-null value.
+    null until the first non-null value (maxima work on any orderable type,
+    structs included).  With ``inclusive=False`` each row sees only the rows
+    strictly before it.
     """
     sums, maxes = sums or {}, maxes or {}
-    ranged = _ranged(df, order_col, partitions)
-    local_w = (Window.partitionBy(_PART).orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = _ranged(df, order, partitions)
+    local_w = (Window.partitionBy(_PART).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding,
+                            Window.currentRow if inclusive else -1))
     local = ranged
     for out, col in sums.items():
         local = local.withColumn(f"_loc_{out}", F.sum(F.coalesce(F.col(col), F.lit(0))).over(local_w))
@@ -64,7 +69,7 @@ def running_aggregates(df: DataFrame, order_col: str, sums: dict[str, str] | Non
     )
     out = local.join(F.broadcast(offsets), _PART, "inner")
     for o in sums:
-        out = out.withColumn(o, F.col(f"_off_{o}") + F.col(f"_loc_{o}"))
+        out = out.withColumn(o, F.col(f"_off_{o}") + F.coalesce(F.col(f"_loc_{o}"), F.lit(0)))
     for o in maxes:
         out = out.withColumn(o, F.greatest(F.col(f"_off_{o}"), F.col(f"_loc_{o}")))
     return out.select(*df.columns, *sums.keys(), *maxes.keys())

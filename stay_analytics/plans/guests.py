@@ -20,6 +20,7 @@ from stay_analytics.functions.columns import (
     nights,
     room_type_key,
 )
+from stay_analytics.operators.graph import component_labels
 from stay_analytics.operators.ordered_scan import running_aggregates
 from stay_analytics.plans.availability import distinct_reservations
 
@@ -222,3 +223,31 @@ FROM guest WHERE name IS NOT NULL
 GROUP BY lower(strip_accents(rtrim(name, ' ')))
 HAVING COUNT(DISTINCT id) >= 2
 """
+
+
+# Shortest phone number (in digits) that identifies a person.
+MIN_PHONE_DIGITS = 7
+
+
+def identity_keys(guest: DataFrame) -> DataFrame:
+    """``(node, key)``: every contact key of every guest row.
+
+    Emails are trimmed and lower-cased (empty ones give no key); phones keep
+    their decimal digits and count only with at least ``MIN_PHONE_DIGITS``.
+    """
+    email = F.lower(F.trim(F.col("email")))
+    phone = F.regexp_replace(F.col("phone"), "[^0-9]", "")
+    keys = F.array_compact(F.array(
+        F.when(email != "", F.concat(F.lit("e:"), email)),
+        F.when(F.length(phone) >= MIN_PHONE_DIGITS, F.concat(F.lit("p:"), phone))))
+    return guest.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("node"), F.explode(keys).alias("key"))
+
+
+def guest_identity_clusters(guest: DataFrame) -> DataFrame:
+    """Guest ids linked (directly or through a chain) by a shared email or phone."""
+    nodes = guest.where(F.col("id").isNotNull()).select(F.col("id").alias("node"))
+    labels = component_labels(nodes, identity_keys(guest))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("guest_id"), F.col("label").alias("cluster_id"), "cluster_size")
