@@ -24,6 +24,7 @@ from stay_analytics.plans import (
     loading,
     occupancy,
     pricing,
+    relational,
     reports,
     revenue,
     schedule,
@@ -31,7 +32,7 @@ from stay_analytics.plans import (
 from stay_analytics.schema import PAYMENT_SCHEMA
 from stay_analytics.session import apply_runtime_settings, new_work_dir
 from stay_analytics.sources.store import VersionedStore
-from stay_analytics.sources.tables import load_tables
+from stay_analytics.sources.tables import load_tables, table_path, typed_table_scan as read_typed
 from stay_analytics.streaming import aggregates as stream_aggregates
 from stay_analytics.streaming import feed as feed_stream
 
@@ -385,3 +386,90 @@ def register_routines(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("room", "reservation")
     catalog.register_routines(spark, dict(zip(names, _tables(spark, data_dir, *names))))
     return spark.sql(catalog.PRICE_ALL_RESERVATIONS_SQL)
+
+
+# Reading a stored table with its declared schema.
+
+def typed_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_runtime_settings(spark)
+    return read_typed(spark, table_path(data_dir, "transaksi"), "transaksi")
+
+
+# Relational building blocks, one construct each.
+
+def project_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.project_alias(*_tables(spark, data_dir, "reservation"))
+
+
+def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.derived_table(*_tables(spark, data_dir, "transaksi", "reservation"))
+
+
+def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_equals(*_tables(spark, data_dir, "reservation"))
+
+
+def case_when_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.case_when_label(*_tables(spark, data_dir, "room"))
+
+
+def having_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.having_filter(*_tables(spark, data_dir, "transaksi"))
+
+
+def inner_equi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.inner_equi_join(*_tables(spark, data_dir, "reservation", "guest"))
+
+
+def three_way_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.three_way_join(*_tables(spark, data_dir, "guest", "reservation", "transaksi"))
+
+
+def in_subquery_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.in_subquery_flag(*_tables(spark, data_dir, "room", "reservation"))
+
+
+def scalar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed, reservation, room = _tables(spark, data_dir, "reservation_feed", "reservation", "room")
+    ids = feed.where(feed["id"].isNotNull()).select("id")
+    return relational.scalar_lookup(ids, reservation, room)
+
+
+def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.global_sum(*_tables(spark, data_dir, "transaksi"))
+
+
+def grouped_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.grouped_sum(*_tables(spark, data_dir, "reservation", "transaksi"))
+
+
+def filtered_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filtered_count(*_tables(spark, data_dir, "reservation"))
+
+
+def order_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.order_by_date(*_tables(spark, data_dir, "reservation"))
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.top_k(*_tables(spark, data_dir, "transaksi"))
+
+
+def date_diff_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.date_diff_days(*_tables(spark, data_dir, "reservation"))
+
+
+def to_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.to_days(*_tables(spark, data_dir, "reservation"))
+
+
+def decimal_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.decimal_arithmetic(*_tables(spark, data_dir, "reservation", "room"))
+
+
+def concat_message(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.concat_message(*_tables(spark, data_dir, "room"))
+
+
+def now_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.now_timestamp(*_tables(spark, data_dir, "reservation"), now=PAYMENT_TIME)
