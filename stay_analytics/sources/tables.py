@@ -76,3 +76,7 @@ def typed_table_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     """Typed scans of several tables stored as ``<data_dir>/<name>.parquet``."""
     return {name: typed_table_scan(spark, table_path(data_dir, name), name) for name in names}
+
+
+# The charges table read with its declared columns, as a DuckDB statement.
+TYPED_TRANSAKSI_SCAN_SQL = "SELECT id, reservation_id, facility_id, room_price FROM transaksi"
