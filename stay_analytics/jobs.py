@@ -17,7 +17,9 @@ from stay_analytics.plans import (
     approximate,
     availability,
     catalog,
+    charge_model,
     facilities,
+    forecast,
     guests,
     ingest,
     integrity,
@@ -473,3 +475,14 @@ def concat_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def now_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.now_timestamp(*_tables(spark, data_dir, "reservation"), now=PAYMENT_TIME)
+
+
+# Forecasting and modelling.
+
+def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.occupancy_forecast(*_tables(spark, data_dir, "reservation"))
+
+
+def charge_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return charge_model.charge_amount_model(
+        *_tables(spark, data_dir, "transaksi", "reservation", "room"))
