@@ -26,6 +26,7 @@ from stay_analytics.plans import (
     loading,
     occupancy,
     pricing,
+    rebooking,
     relational,
     reports,
     revenue,
@@ -486,3 +487,7 @@ def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return charge_model.charge_amount_model(
         *_tables(spark, data_dir, "transaksi", "reservation", "room"))
+
+
+def rebook_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebooking.rebook_conflicts(*_tables(spark, data_dir, "reservation", "room"))
