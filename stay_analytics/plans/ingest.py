@@ -83,7 +83,7 @@ def mark_redeliveries(parsed: DataFrame, earlier_keys: DataFrame | None = None)
 
 
 def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame,
-           earlier_keys: DataFrame | None = None) -> DataFrame:
+           earlier_keys: DataFrame | None = None, materialize: bool = True) -> DataFrame:
     """Decide every feed row in event order.
 
     ``stored`` holds the reservations already in the database (only ``id`` is
@@ -91,6 +91,10 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     before this batch.  Output: one row per feed row with ``event_id``,
     ``reservation_id`` (null unless accepted), ``status``, ``reasons`` (why a
     row was rejected), the parsed ``start``/``end`` dates and the feed columns.
+
+    Decisions feed several effects (ids, payments, overlap counts, flags), so
+    with ``materialize`` they are saved once with a reliable checkpoint and
+    every consumer reads that copy instead of recomputing the joins.
     """
     parsed = mark_redeliveries(parse_feed(feed), earlier_keys)
     guests = _existing(guest, "id", "_guest")
@@ -115,7 +119,8 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     stored_max = max_id(stored)
     assigned = F.when(eligible & F.col("id").isNull(),
                       F.col("_c") + F.greatest(F.lit(stored_max).cast("bigint"), F.col("_g")))
-    scanned = scanned.withColumn("_assigned", assigned)
+    # Read three times below (supplied ids, assigned ids, the decision itself).
+    scanned = scanned.withColumn("_assigned", assigned).checkpoint(eager=True)
 
     # A supplied id clashes with a stored id, an earlier eligible supplied id, or
     # an id assigned to an earlier row.  Only rows with a supplied id take part,
@@ -145,12 +150,13 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     decided = decided.withColumn("reasons", reasons).withColumn("status", status)
     reservation_id = F.when(F.col("status") == ACCEPTED,
                             F.coalesce(F.col("id"), F.col("_assigned")))
-    return decided.select(
+    result = decided.select(
         "event_id", reservation_id.alias("reservation_id"), "status",
         F.when(F.col("status") == REJECTED, F.col("reasons")).alias("reasons"),
         "id", "customer_id", "room_id", "start_date", "end_date", "start", "end",
         "booked_at", "arrived_at",
     )
+    return result.checkpoint(eager=True) if materialize else result
 
 
 def accepted_reservations(decisions: DataFrame) -> DataFrame:

@@ -16,10 +16,19 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # partition coalescing and skew-join splitting) and a UTC session clock so
 # dates and timestamps mean the same on every executor.
+#
+# Broadcasting is decided from measured sizes only.  The static planner's
+# threshold works from file-size estimates, which understate the in-memory
+# size of compressed Parquet, so it is switched off; adaptive execution turns
+# a shuffled join into a broadcast join only after the small side's shuffle
+# output has been measured below its threshold.  Explicit broadcasts go
+# through ``operators.joins.broadcast_if_small``, which counts rows first.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -120,7 +120,8 @@ class FeedBatchHandler:
         history = self.history(batch_id)
         earlier = store.before(DECISIONS, batch_id)
         earlier_keys = earlier.select(*ingest.DELIVERY_KEY) if earlier is not None else None
-        decisions = ingest.decide(batch, self.guest, self.room, history, earlier_keys)
+        decisions = ingest.decide(batch, self.guest, self.room, history, earlier_keys,
+                                  materialize=False)
         store.write_batch(DECISIONS, batch_id, decisions)
         decided = self.store.spark.read.parquet(store.batch_path(DECISIONS, batch_id))
 
