@@ -29,7 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.columns import (
@@ -68,18 +68,25 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 def mark_redeliveries(parsed: DataFrame, earlier_keys: DataFrame | None = None) -> DataFrame:
     """Add ``redelivery``: an earlier row (or an ``earlier_keys`` row) has the same delivery key.
 
-    Delivery keys are nearly unique, so the window groups are tiny.
+    The first event per delivery key comes from a grouped minimum, which is
+    partially aggregated before the shuffle, so even a key repeated across a
+    large share of the feed is never gathered in one task.  Keys compare with
+    nulls equal.
     """
-    w = Window.partitionBy(*DELIVERY_KEY).orderBy("event_id")
-    marked = parsed.withColumn("redelivery", F.row_number().over(w) > 1)
-    if earlier_keys is None:
-        return marked
-    seen = earlier_keys.select(*DELIVERY_KEY).distinct().withColumn("_seen", F.lit(True))
-    cond = [marked[c].eqNullSafe(seen[c]) for c in DELIVERY_KEY]
-    joined = marked.join(seen, cond, "left")
-    return joined.select(*[marked[c] for c in marked.columns],
-                         F.coalesce(F.col("_seen"), F.lit(False)).alias("_seen")) \
-        .withColumn("redelivery", F.col("redelivery") | F.col("_seen")).drop("_seen")
+    firsts = parsed.groupBy(*[F.col(c).alias(f"_k_{c}") for c in DELIVERY_KEY]) \
+        .agg(F.min("event_id").alias("_first"))
+    if earlier_keys is not None:
+        seen = earlier_keys.select(*[F.col(c).alias(f"_k_{c}") for c in DELIVERY_KEY]).distinct() \
+            .withColumn("_seen", F.lit(True))
+        on = [firsts[f"_k_{c}"].eqNullSafe(seen[f"_k_{c}"]) for c in DELIVERY_KEY]
+        firsts = firsts.join(seen, on, "left").select(
+            *[firsts[f"_k_{c}"] for c in DELIVERY_KEY], "_first", "_seen")
+    else:
+        firsts = firsts.withColumn("_seen", F.lit(None).cast("boolean"))
+    on = [parsed[c].eqNullSafe(firsts[f"_k_{c}"]) for c in DELIVERY_KEY]
+    joined = parsed.join(firsts, on, "inner")
+    redelivery = (F.col("event_id") > F.col("_first")) | F.coalesce(F.col("_seen"), F.lit(False))
+    return joined.select(*[parsed[c] for c in parsed.columns], redelivery.alias("redelivery"))
 
 
 def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame,

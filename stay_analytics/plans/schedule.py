@@ -25,7 +25,8 @@ def _valid_stays(reservation: DataFrame) -> DataFrame:
 
 def booking_islands(reservation: DataFrame) -> DataFrame:
     """Per reservation: its island (linked through shared days within one room) and size."""
-    numbered = number_islands(_valid_stays(reservation), "room_id", "start_date", "end_date", "id")
+    numbered = number_islands(_valid_stays(reservation), "room_id", "start_date", "end_date", "id") \
+        .checkpoint(eager=True)
     per_island = numbered.groupBy("island").agg(
         F.min("id").alias("island_id"), F.count(F.lit(1)).alias("island_size"))
     return numbered.join(per_island, "island", "inner").select(
