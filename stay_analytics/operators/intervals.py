@@ -13,6 +13,13 @@ Null keys or dates never match.  Reversed ranges (end before start) keep
 the literal overlap predicate ``a.start <= b.end and a.end >= b.start``:
 bucketing spans each range from its earlier to its later date, which
 covers every pair that predicate can accept.
+
+When the left side is a small set of probes (requests, a micro-batch of new
+bookings) and the right side a long history, ``prune_right`` first reads the
+probes' date span (one small aggregate) and keeps only right rows that can
+meet it: ``start <= latest probe end`` and ``end >= earliest probe start``.
+Both are plain comparisons with literals, so they reach the Parquet scan as
+pushed filters and skip row groups outside the span.
 """
 
 from __future__ import annotations
@@ -54,7 +61,8 @@ def overlap_pairs(left: DataFrame, right: DataFrame, *, left_key: str, right_key
                   left_range: tuple[str, str] = ("start_date", "end_date"),
                   right_range: tuple[str, str] = ("start_date", "end_date"),
                   condition=None,
-                  bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+                  bucket_days: int = DEFAULT_BUCKET_DAYS,
+                  prune_right: bool = False) -> DataFrame:
     """All (left row, right row) pairs with equal keys and overlapping inclusive ranges.
 
     Output columns: ``l_<c>`` for each left carry column, ``r_<c>`` for each
@@ -62,6 +70,8 @@ def overlap_pairs(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     ``key``.  ``condition`` is an optional extra predicate over those columns.
     Repeated input rows give repeated pairs.
     """
+    if prune_right:
+        right = _within_span(left, right, left_range, right_range)
     lb = spread_over_buckets(left, left_key, *left_range, "l_", left_carry, bucket_days)
     rb = spread_over_buckets(right, right_key, *right_range, "r_", right_carry, bucket_days)
     on = (lb["l_key"] == rb["r_key"]) & (lb["bucket"] == rb["bucket"])
@@ -78,3 +88,14 @@ def overlap_pairs(left: DataFrame, right: DataFrame, *, left_key: str, right_key
         *[f"l_{c}" for c in left_carry],
         *[f"r_{c}" for c in right_carry],
     )
+
+
+def _within_span(left: DataFrame, right: DataFrame, left_range: tuple[str, str],
+                 right_range: tuple[str, str]) -> DataFrame:
+    """Right rows that can satisfy the overlap predicate with at least one left row."""
+    bounds = left.where(F.col(left_range[0]).isNotNull() & F.col(left_range[1]).isNotNull()) \
+        .agg(F.max(left_range[1]).alias("hi"), F.min(left_range[0]).alias("lo")).first()
+    if bounds is None or bounds.hi is None:
+        return right.limit(0)
+    return right.where((F.col(right_range[0]) <= F.lit(bounds.hi))
+                       & (F.col(right_range[1]) >= F.lit(bounds.lo)))

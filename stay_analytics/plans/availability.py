@@ -32,7 +32,7 @@ def request_overlaps(requests: DataFrame, reservation: DataFrame) -> DataFrame:
     pairs = overlap_pairs(
         requests, reservation,
         left_key="room", right_key="room_id",
-        left_carry=["request_id"], right_carry=["id"],
+        left_carry=["request_id"], right_carry=["id"], prune_right=True,
     )
     return pairs.select(F.col("l_request_id").alias("request_id"),
                         F.col("r_id").alias("reservation_id"))

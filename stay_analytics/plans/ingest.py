@@ -206,7 +206,8 @@ def reservation_overlap_count(accepted: DataFrame, stored: DataFrame,
     if include_self:
         earlier = earlier | (F.col("r_event_id") == F.col("l_event_id"))
     pairs = overlap_pairs(accepted, candidates, left_key="room_id", right_key="room_id",
-                          left_carry=["event_id"], right_carry=["event_id"], condition=earlier)
+                          left_carry=["event_id"], right_carry=["event_id"], condition=earlier,
+                          prune_right=True)
     counts = pairs.groupBy(F.col("l_event_id").alias("event_id")) \
         .agg(F.count(F.lit(1)).alias("_n"))
     return accepted.join(counts, "event_id", "left").select(

@@ -67,7 +67,7 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int =
         if pending.isEmpty():
             break
         busy = overlap_pairs(pending, occupancy, left_key="type_group", right_key="type_group",
-                             left_carry=["id"], right_carry=["room_id"])
+                             left_carry=["id"], right_carry=["room_id"], prune_right=True)
         busy_ranks = busy.join(rooms.select(F.col("room_id").alias("r_room_id"), "type_rank"),
                                "r_room_id").groupBy(F.col("l_id").alias("id")) \
             .agg(F.collect_set("type_rank").alias("_busy"))
@@ -77,7 +77,7 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int =
                 F.sequence(F.lit(1), F.coalesce(F.size("_busy"), F.lit(0)) + 1),
                 F.coalesce("_busy", F.array().cast("array<bigint>")))))
         counts = rooms.select("type_group", "type_rooms").distinct()
-        with_free = with_free.join(counts, "type_group", "left")
+        with_free = with_free.join(counts, "type_group", "left").checkpoint(eager=True)
         hopeless = with_free.where(F.col("_free_rank") > F.col("type_rooms"))
         no_room.append(hopeless.select("id", F.col("room_id").alias("from_room_id")))
         proposals = with_free.where(F.col("_free_rank") <= F.col("type_rooms")).join(
