@@ -89,8 +89,29 @@ def mark_redeliveries(parsed: DataFrame, earlier_keys: DataFrame | None = None)
     return joined.select(*[parsed[c] for c in parsed.columns], redelivery.alias("redelivery"))
 
 
+# Largest number of supplied ids checked against stored ids with a pushed-down
+# IN filter (row groups skipped by their id statistics); above it, a join.
+SUPPLIED_ID_FILTER_LIMIT = 10_000
+
+
+def stored_ids_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(_stored)``: distinct stored ids that equal one of the candidate ids.
+
+    When the candidates are provably few they become an ``IN`` filter that
+    reaches the Parquet scan, so only row groups whose id range can hold one
+    are read; otherwise the stored ids are joined.
+    """
+    few = candidates.select("id").distinct().limit(SUPPLIED_ID_FILTER_LIMIT + 1).collect()
+    ids = stored.select(F.col("id").alias("_stored")).where(F.col("_stored").isNotNull())
+    if len(few) <= SUPPLIED_ID_FILTER_LIMIT:
+        return ids.where(F.col("_stored").isin([r.id for r in few])).distinct()
+    return ids.join(candidates.select(F.col("id").alias("_stored")).distinct(), "_stored",
+                    "left_semi").distinct()
+
+
 def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame,
-           earlier_keys: DataFrame | None = None, materialize: bool = True) -> DataFrame:
+           earlier_keys: DataFrame | None = None, materialize: bool = True,
+           stored_max: int | None = None) -> DataFrame:
     """Decide every feed row in event order.
 
     ``stored`` holds the reservations already in the database (only ``id`` is
@@ -102,6 +123,8 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     Decisions feed several effects (ids, payments, overlap counts, flags), so
     with ``materialize`` they are saved once with a reliable checkpoint and
     every consumer reads that copy instead of recomputing the joins.
+    ``stored_max`` is the largest stored id when the caller already knows it
+    (a stream keeps it as it goes); otherwise it is read from ``stored``.
     """
     parsed = mark_redeliveries(parse_feed(feed), earlier_keys)
     guests = _existing(guest, "id", "_guest")
@@ -123,7 +146,8 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
         "_gap", F.when(eligible & F.col("id").isNotNull(), F.col("id") - F.col("_c")))
     scanned = running_aggregates(with_gap, "event_id", maxes={"_g": "_gap"})
 
-    stored_max = max_id(stored)
+    if stored_max is None:
+        stored_max = max_id(stored)
     assigned = F.when(eligible & F.col("id").isNull(),
                       F.col("_c") + F.greatest(F.lit(stored_max).cast("bigint"), F.col("_g")))
     # Read three times below (supplied ids, assigned ids, the decision itself).
@@ -135,8 +159,7 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     supplied = F.col("id").isNotNull() & eligible
     supplied_rows = scanned.where(supplied).select("event_id", "id")
     firsts = supplied_rows.groupBy(F.col("id").alias("_sid")).agg(F.min("event_id").alias("_first"))
-    stored_ids = stored.select(F.col("id").alias("_stored")).where(F.col("_stored").isNotNull()) \
-        .distinct()
+    stored_ids = stored_ids_among(stored, supplied_rows)
     assigned_ids = scanned.where(F.col("_assigned").isNotNull()) \
         .select(F.col("_assigned").alias("_taken"), F.col("event_id").alias("_taken_at"))
     clashes = (supplied_rows

@@ -35,8 +35,8 @@ from stay_analytics.plans import ingest
 from stay_analytics.schema import RESERVATION_FEED
 
 # Folder names of the stream's tables inside its store.
-DECISIONS, RESERVATIONS, QUARANTINE, PAYMENTS, ALERTS, ROOMS = (
-    "decisions", "reservation", "quarantine", "payment", "alert", "room")
+DECISIONS, RESERVATIONS, QUARANTINE, PAYMENTS, ALERTS, ROOMS, MAX_IDS = (
+    "decisions", "reservation", "quarantine", "payment", "alert", "room", "max_id")
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
@@ -107,6 +107,35 @@ class FeedBatchHandler:
         self.guest = guest
         self.room = room
         self.sinks = sinks
+        self._stored_max: int | None = None
+
+    def largest_id_before(self, batch_id: int) -> int:
+        """Largest stored or accepted id before this batch, without rescanning history.
+
+        The stored table's maximum is read once per run; every batch records
+        the maximum after it in a one-row table.
+        """
+        if self._stored_max is None:
+            self._stored_max = ingest.max_id(self.stored)
+        earlier = self.store.before(MAX_IDS, batch_id)
+        recorded = ingest.max_id(earlier, "max_id") if earlier is not None else 0
+        return max(self._stored_max, recorded)
+
+    def earlier_delivery_keys(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Delivery keys of earlier batches that can match this batch.
+
+        Copies of a delivery share ``booked_at``, so only earlier rows inside
+        the batch's ``booked_at`` span can be its redeliveries; the span is a
+        pushed-down filter on the stored decisions.
+        """
+        earlier = self.store.before(DECISIONS, batch_id)
+        if earlier is None:
+            return None
+        span = batch.agg(F.min("booked_at").alias("lo"), F.max("booked_at").alias("hi")).first()
+        if span is None or span.lo is None:
+            return earlier.select(*ingest.DELIVERY_KEY).limit(0)
+        return earlier.where(F.col("booked_at").between(span.lo, span.hi)) \
+            .select(*ingest.DELIVERY_KEY)
 
     def history(self, batch_id: int) -> DataFrame:
         earlier = self.store.before(RESERVATIONS, batch_id)
@@ -118,12 +147,15 @@ class FeedBatchHandler:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         history = self.history(batch_id)
-        earlier = store.before(DECISIONS, batch_id)
-        earlier_keys = earlier.select(*ingest.DELIVERY_KEY) if earlier is not None else None
-        decisions = ingest.decide(batch, self.guest, self.room, history, earlier_keys,
-                                  materialize=False)
+        largest = self.largest_id_before(batch_id)
+        decisions = ingest.decide(batch, self.guest, self.room, history,
+                                  self.earlier_delivery_keys(batch, batch_id),
+                                  materialize=False, stored_max=largest)
         store.write_batch(DECISIONS, batch_id, decisions)
         decided = self.store.spark.read.parquet(store.batch_path(DECISIONS, batch_id))
+        top = ingest.max_id(decided, "reservation_id")
+        store.write_batch(MAX_IDS, batch_id, self.store.spark.createDataFrame(
+            [(max(largest, top),)], "max_id bigint"))
 
         accepted = ingest.accepted_reservations(decided)
         store.write_batch(RESERVATIONS, batch_id, accepted)
