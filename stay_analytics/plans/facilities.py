@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.columns import charge_sum
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.plans.availability import distinct_reservations
 
 
@@ -45,7 +46,8 @@ def facility_charge_totals(transaksi: DataFrame, hotelfacility: DataFrame) -> Da
         F.countDistinct("id").alias("charges"),
         charge_sum("room_price").alias("total"),
         F.count(F.when(F.col("room_price") < 0, F.lit(1))).alias("refunds"))
-    names = hotelfacility.select(F.col("id").alias("hid"), "name").dropDuplicates(["hid"])
+    names = broadcast_if_small(
+        hotelfacility.select(F.col("id").alias("hid"), "name").dropDuplicates(["hid"]))
     return per_facility.join(names, per_facility["facility_id"] == names["hid"], "left") \
         .select("facility_id", "name", "charges", "total", "refunds")
 

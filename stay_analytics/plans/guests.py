@@ -21,6 +21,7 @@ from stay_analytics.functions.columns import (
     room_type_key,
 )
 from stay_analytics.operators.graph import component_labels
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
 from stay_analytics.plans.availability import distinct_reservations
 
@@ -53,7 +54,8 @@ def top_spenders_by_room_type(room: DataFrame, reservation: DataFrame, transaksi
                               k: int = 3) -> DataFrame:
     """The ``k`` guests with the largest summed charges within each room type."""
     once = distinct_reservations(reservation)
-    rooms = room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type"))
+    rooms = broadcast_if_small(
+        room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type")))
     charged = _charges_once(transaksi)
     spend = (once.join(charged, once["id"] == charged["reservation_id"], "inner")
              .join(rooms, once["room_id"] == rooms["rid"], "left")

@@ -104,7 +104,11 @@ def stored_ids_among(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     few = candidates.select("id").distinct().limit(SUPPLIED_ID_FILTER_LIMIT + 1).collect()
     ids = stored.select(F.col("id").alias("_stored")).where(F.col("_stored").isNotNull())
     if len(few) <= SUPPLIED_ID_FILTER_LIMIT:
-        return ids.where(F.col("_stored").isin([r.id for r in few])).distinct()
+        if not few:
+            return ids.limit(0)
+        # One SQL IN list (integers only) instead of one literal per id.
+        listed = ", ".join(str(int(r.id)) for r in few)
+        return ids.where(F.expr(f"_stored IN ({listed})")).distinct()
     return ids.join(candidates.select(F.col("id").alias("_stored")).distinct(), "_stored",
                     "left_semi").distinct()
 
@@ -150,8 +154,7 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
         stored_max = max_id(stored)
     assigned = F.when(eligible & F.col("id").isNull(),
                       F.col("_c") + F.greatest(F.lit(stored_max).cast("bigint"), F.col("_g")))
-    # Read three times below (supplied ids, assigned ids, the decision itself).
-    scanned = scanned.withColumn("_assigned", assigned).checkpoint(eager=True)
+    scanned = scanned.withColumn("_assigned", assigned)
 
     # A supplied id clashes with a stored id, an earlier eligible supplied id, or
     # an id assigned to an earlier row.  Only rows with a supplied id take part,
@@ -206,7 +209,7 @@ def process_payment(accepted: DataFrame, room: DataFrame, now: dt.datetime | Non
     """One payment per accepted reservation, priced at the room's list price."""
     stamp = F.lit(now).cast("timestamp") if now is not None \
         else F.date_trunc("second", F.current_timestamp())
-    rooms = room.select(F.col("id").alias("_rid"), "price")
+    rooms = broadcast_if_small(room.select(F.col("id").alias("_rid"), "price"))
     priced = accepted.join(rooms, F.col("room_id") == F.col("_rid"), "left")
     return priced.select(F.col("id").alias("reservation_id"),
                          stay_price("price", nights()).alias("amount"),

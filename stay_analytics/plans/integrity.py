@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stay_analytics.functions.columns import strict_date
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.schema import DATABASE_TABLES, FOREIGN_KEYS, RESERVATION_FEED, TABLES
 
 DATABASE_TABLE_NAMES = tuple(spec.name for spec in DATABASE_TABLES)
@@ -80,7 +81,8 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for fk in FOREIGN_KEYS:
         child = tables[fk.child]
-        parents = tables[fk.parent].select(F.col("id").alias("parent_id")).distinct()
+        parents = broadcast_if_small(
+            tables[fk.parent].select(F.col("id").alias("parent_id")).distinct())
         orphans = (child.select(F.col("id"), F.col(fk.column).alias("missing_key"))
                    .where(F.col("missing_key").isNotNull())
                    .join(parents, F.col("missing_key") == F.col("parent_id"), "left_anti"))

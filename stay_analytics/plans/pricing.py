@@ -19,6 +19,7 @@ from stay_analytics.functions.columns import (
     nights,
     stay_price,
 )
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.plans.availability import distinct_reservations
 
 
@@ -39,7 +40,7 @@ def reservation_total_price(reservation: DataFrame, room: DataFrame, ids: DataFr
 
 def _priced(once: DataFrame, room: DataFrame) -> DataFrame:
     """Distinct reservations with their nights and list price (room joined by id)."""
-    rooms = room.select(F.col("id").alias("rid"), "price")
+    rooms = broadcast_if_small(room.select(F.col("id").alias("rid"), "price"))
     return once.join(rooms, once["room_id"] == rooms["rid"], "left").select(
         F.col("id").alias("reservation_id"),
         nights().alias("stay_nights"),

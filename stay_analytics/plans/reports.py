@@ -30,6 +30,7 @@ from stay_analytics.functions.columns import (
     name_group_key,
     nights,
 )
+from stay_analytics.operators.joins import broadcast_if_small
 
 
 def charges_per_reservation(transaksi: DataFrame) -> DataFrame:
@@ -40,6 +41,11 @@ def charges_per_reservation(transaksi: DataFrame) -> DataFrame:
     return transaksi.groupBy("reservation_id").agg(charge_sum("room_price").alias("charged"))
 
 
+def guest_names(guest: DataFrame) -> DataFrame:
+    """``(guest_id, name)``, broadcast when it is provably small."""
+    return broadcast_if_small(guest.select(F.col("id").alias("guest_id"), "name"))
+
+
 def _charged_stays(reservation: DataFrame, transaksi: DataFrame) -> DataFrame:
     """Reservation rows that carry at least one charge, with their charge sum."""
     totals = charges_per_reservation(transaksi)
@@ -69,8 +75,8 @@ def _guest_totals_by_name(guest: DataFrame, reservation: DataFrame,
     # grouping then runs over guests rather than over charges.
     per_guest = per_stay.groupBy("customer_id").agg(
         F.sum("charged").cast(CHARGE_SUM_TYPE).alias("charged"))
-    joined = per_guest.join(guest.select("id", "name"),
-                            per_guest["customer_id"] == guest["id"], "inner")
+    names = guest_names(guest)
+    joined = per_guest.join(names, per_guest["customer_id"] == names["guest_id"], "inner")
     return (joined.groupBy(name_group_key("name").alias("name_key"))
             .agg(F.min("name").alias("name"),
                  F.sum("charged").cast(CHARGE_SUM_TYPE).alias("total_spent"))
@@ -112,8 +118,8 @@ def high_value_reservations(reservation: DataFrame, guest: DataFrame, transaksi:
                             threshold: str = "200.00") -> DataFrame:
     """Reservation and exact guest name whose summed charges exceed ``threshold``."""
     per_stay = _charged_stays(reservation.select("id", "customer_id"), transaksi)
-    joined = per_stay.join(guest.select(F.col("id").alias("guest_id"), "name"),
-                           per_stay["customer_id"] == F.col("guest_id"), "inner")
+    joined = per_stay.join(guest_names(guest), per_stay["customer_id"] == F.col("guest_id"),
+                           "inner")
     totals = joined.groupBy(F.col("id").alias("reservation_id"),
                             F.col("name").alias("customer_name")) \
         .agg(F.sum("charged").cast(CHARGE_SUM_TYPE).alias("total_price"))
@@ -132,8 +138,8 @@ HAVING SUM(t.room_price) > 200.00
 
 def reservations_by_date(reservation: DataFrame, guest: DataFrame) -> DataFrame:
     """Every reservation joined to its guest's name, by start date then id."""
-    joined = reservation.join(guest.select(F.col("id").alias("guest_id"), "name"),
-                              reservation["customer_id"] == F.col("guest_id"), "inner")
+    joined = reservation.join(guest_names(guest), reservation["customer_id"] == F.col("guest_id"),
+                              "inner")
     return (joined.select(F.col("id").alias("reservation_id"), "start_date", "end_date",
                           F.col("name").alias("customer_name"))
             .orderBy(F.asc_nulls_first("start_date"), F.asc("reservation_id")))
@@ -174,8 +180,8 @@ def revenue_report(reservation: DataFrame, guest: DataFrame, transaksi: DataFram
     Reservations without charges are absent; no costs are subtracted.
     """
     per_stay = _charged_stays(reservation, transaksi)
-    joined = per_stay.join(guest.select(F.col("id").alias("guest_id"), "name"),
-                           per_stay["customer_id"] == F.col("guest_id"), "inner")
+    joined = per_stay.join(guest_names(guest), per_stay["customer_id"] == F.col("guest_id"),
+                           "inner")
     totals = joined.groupBy(F.col("id").alias("reservation_id"), "start_date", "end_date",
                             F.col("name").alias("customer_name")) \
         .agg(F.sum("charged").cast(CHARGE_SUM_TYPE).alias("total_price"))
@@ -194,8 +200,8 @@ ORDER BY r.start_date ASC NULLS FIRST, r.id ASC
 
 def total_revenue(reservation: DataFrame, guest: DataFrame, transaksi: DataFrame) -> DataFrame:
     """One row per (reservation, guest, charge) with nights and amount times nights."""
-    stays = reservation.join(guest.select(F.col("id").alias("guest_id"), "name"),
-                             reservation["customer_id"] == F.col("guest_id"), "inner")
+    stays = reservation.join(guest_names(guest), reservation["customer_id"] == F.col("guest_id"),
+                             "inner")
     lines = stays.join(transaksi.select(F.col("reservation_id"), "room_price"),
                        stays["id"] == transaksi["reservation_id"], "inner")
     duration = nights()

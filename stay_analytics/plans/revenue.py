@@ -19,6 +19,7 @@ from stay_analytics.functions.columns import (
     nights,
     room_type_key,
 )
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
 from stay_analytics.plans.availability import distinct_reservations
 
@@ -87,7 +88,8 @@ def revenue_by_room_type(room: DataFrame, reservation: DataFrame, transaksi: Dat
                          ) -> DataFrame:
     """Per normalised room type: stays, nights and charged amount."""
     once = distinct_reservations(reservation)
-    rooms = room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type"))
+    rooms = broadcast_if_small(
+        room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type")))
     totals = _charge_totals(_once_charges(transaksi))
     stays = once.join(rooms, once["room_id"] == rooms["rid"], "inner") \
         .join(totals, once["id"] == totals["reservation_id"], "left")
@@ -112,7 +114,8 @@ GROUP BY 1
 def revenue_rollup(transaksi: DataFrame, reservation: DataFrame, room: DataFrame) -> DataFrame:
     """Charged amount by start year and room type, with year subtotals and a grand total."""
     once = distinct_reservations(reservation).where(F.col("start_date").isNotNull())
-    rooms = room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type"))
+    rooms = broadcast_if_small(
+        room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type")))
     charges = _once_charges(transaksi).select("reservation_id", "room_price")
     lines = (charges.join(once.select("id", "room_id", F.year("start_date").alias("year")),
                           charges["reservation_id"] == once["id"], "inner")
@@ -149,7 +152,7 @@ def top_rooms_by_revenue(transaksi: DataFrame, reservation: DataFrame, room: Dat
         .select("room_id", (F.col("charged") * nights()).cast(REVENUE_SUM_TYPE).alias("revenue"))
     per_room = per_stay.where(F.col("revenue").isNotNull()).groupBy("room_id") \
         .agg(F.sum("revenue").cast(REVENUE_SUM_TYPE).alias("revenue"))
-    rooms = room.select(F.col("id").alias("room_id"), "room_number")
+    rooms = broadcast_if_small(room.select(F.col("id").alias("room_id"), "room_number"))
     top = per_room.join(rooms, "room_id", "inner") \
         .orderBy(F.desc("revenue"), F.asc("room_id")).limit(k)
     # The window runs over the k rows kept by the limit only.
