@@ -71,7 +71,7 @@ def overlap_pairs(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     Repeated input rows give repeated pairs.
     """
     if prune_right:
-        right = _within_span(left, right, left_range, right_range)
+        right = within_span(left, right, left_range, right_range)
     lb = spread_over_buckets(left, left_key, *left_range, "l_", left_carry, bucket_days)
     rb = spread_over_buckets(right, right_key, *right_range, "r_", right_carry, bucket_days)
     on = (lb["l_key"] == rb["r_key"]) & (lb["bucket"] == rb["bucket"])
@@ -90,7 +90,7 @@ def overlap_pairs(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     )
 
 
-def _within_span(left: DataFrame, right: DataFrame, left_range: tuple[str, str],
+def within_span(left: DataFrame, right: DataFrame, left_range: tuple[str, str],
                  right_range: tuple[str, str]) -> DataFrame:
     """Right rows that can satisfy the overlap predicate with at least one left row."""
     bounds = left.where(F.col(left_range[0]).isNotNull() & F.col(left_range[1]).isNotNull()) \

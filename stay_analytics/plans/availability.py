@@ -24,6 +24,7 @@ from stay_analytics.functions.columns import (
     NOT_AVAILABLE_RANGE_TEXT,
     NOT_AVAILABLE_TEXT,
 )
+from stay_analytics.operators.interval_counts import count_overlaps
 from stay_analytics.operators.intervals import overlap_pairs
 
 
@@ -39,9 +40,13 @@ def request_overlaps(requests: DataFrame, reservation: DataFrame) -> DataFrame:
 
 
 def overlap_counts(requests: DataFrame, reservation: DataFrame) -> DataFrame:
-    """``(request_id, room, overlap_count)``, one row per request, 0 when nothing overlaps."""
-    counts = request_overlaps(requests, reservation).groupBy("request_id") \
-        .agg(F.count(F.lit(1)).alias("overlaps"))
+    """``(request_id, room, overlap_count)``, one row per request, 0 when nothing overlaps.
+
+    Counted from prefix counts of starts and ends, never by pairing requests
+    with reservations, so a busy room costs no more than a quiet one.
+    """
+    counts = count_overlaps(requests, reservation, probe_id="request_id", probe_key="room",
+                            stored_key="room_id")
     return (requests.select("request_id", "room")
             .join(counts, "request_id", "left")
             .select("request_id", "room",

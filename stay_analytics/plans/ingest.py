@@ -39,6 +39,7 @@ from stay_analytics.functions.columns import (
     stay_price,
     strict_date,
 )
+from stay_analytics.operators.interval_counts import count_overlaps
 from stay_analytics.operators.intervals import overlap_pairs
 from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
@@ -224,22 +225,23 @@ def reservation_overlap_count(accepted: DataFrame, stored: DataFrame,
     smaller ``event_id``; with ``include_self`` the row counts itself when its
     range is not reversed.
     """
-    candidates = (stored.select("id", "room_id", "start_date", "end_date",
-                                F.lit(None).cast("bigint").alias("event_id"))
-                  .unionByName(accepted.select("id", "room_id", "start_date", "end_date",
-                                               "event_id")))
-    earlier = F.col("r_event_id").isNull() | (F.col("r_event_id") < F.col("l_event_id"))
+    # Stored rows: counted from prefix counts, without pairing (history can be long
+    # and one room busy).  New rows: the bucketed pair join, which carries the
+    # event-order condition.
+    vs_stored = count_overlaps(accepted, stored, probe_id="event_id", probe_key="room_id",
+                               stored_key="room_id")
+    earlier = F.col("r_event_id") < F.col("l_event_id")
     if include_self:
         earlier = earlier | (F.col("r_event_id") == F.col("l_event_id"))
-    pairs = overlap_pairs(accepted, candidates, left_key="room_id", right_key="room_id",
-                          left_carry=["event_id"], right_carry=["event_id"], condition=earlier,
-                          prune_right=True)
-    counts = pairs.groupBy(F.col("l_event_id").alias("event_id")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    return accepted.join(counts, "event_id", "left").select(
-        F.col("id").alias("reservation_id"), "room_id",
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("overlap_count"),
-        "event_id", "arrived_at")
+    pairs = overlap_pairs(accepted, accepted, left_key="room_id", right_key="room_id",
+                          left_carry=["event_id"], right_carry=["event_id"], condition=earlier)
+    vs_new = pairs.groupBy(F.col("l_event_id").alias("event_id")) \
+        .agg(F.count(F.lit(1)).alias("_new"))
+    return (accepted.join(vs_stored, "event_id", "left").join(vs_new, "event_id", "left")
+            .select(F.col("id").alias("reservation_id"), "room_id",
+                    (F.coalesce(F.col("overlaps"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
+                    .cast("bigint").alias("overlap_count"),
+                    "event_id", "arrived_at"))
 
 
 def flag_rooms(room: DataFrame, keys: DataFrame, previous: DataFrame | None = None) -> DataFrame:

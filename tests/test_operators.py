@@ -110,3 +110,18 @@ def test_components_match_union_find(spark, links):
         members = [m for m in range(1, 31) if find(m) == find(n)]
         want[n] = min(members)
     assert got == want
+
+
+@SETTINGS
+@given(probes=interval_rows, stored=interval_rows)
+def test_overlap_counts_match_brute_force(spark, probes, stored):
+    from stay_analytics.operators.interval_counts import count_overlaps
+
+    pf, sf = _frame(spark, probes, "pid"), _frame(spark, stored, "sid")
+    got = {r.pid: r.overlaps for r in count_overlaps(
+        pf, sf, probe_id="pid", probe_key="k", stored_key="k",
+        probe_range=("s", "e"), stored_range=("s", "e")).collect()}
+    want = {i: sum(1 for (k2, s2, e2) in stored
+                   if None not in (k1, s1, e1, k2, s2, e2) and k1 == k2 and s2 <= e1 and e2 >= s1)
+            for i, (k1, s1, e1) in enumerate(probes)}
+    assert got == want
