@@ -11,8 +11,8 @@ terms are prefix counts over the key's stored starts (or ends) in date order.
 Stored ranges are first reduced to per-(key, day) counts, so each key
 contributes at most one row per calendar day, however many ranges it holds.
 The probes' dates are merged into the same order and one distributed ordered
-scan (range partitions plus per-partition offsets) gives every probe its
-running count; subtracting the count reached before the key's first row
+scan (range partitions plus per-partition offsets) gives every probe both
+running counts at once; subtracting the count reached before the key's first row
 (a grouped minimum) leaves the count within the key.  No pair of rows is ever
 formed, so a key holding a third of all rows costs no more than any other.
 
@@ -31,22 +31,44 @@ from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
 
 
-def _prefix_counts(points: DataFrame, marks: DataFrame) -> DataFrame:
-    """``(pid, below)``: per probe point, the weight of marks ordered before it in its key.
+# Order of rows sharing a key and a day in the prefix scan: a probe's start
+# comes before stored ends of that day (they do not end before it), stored
+# starts come before a probe's end (they start on or before it).
+PROBE_START, STORED_START, PROBE_END, STORED_END = 0, 1, 2, 3
 
-    ``points``: (key, day, phase, pid); ``marks``: (key, day, phase, weight).
-    Rows order by (key, day, phase, pid); marks carry a null pid.
+
+def _prefix_counts(probes: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(pid, started, ended)``: stored ranges of the probe's key with start <= its end,
+    and with end < its start.
+
+    One ordered scan over (key, day, phase, pid) carries both running counts.
     """
-    events = (marks.select("key", "day", "phase", F.lit(None).cast("bigint").alias("pid"),
-                           F.col("weight").cast("bigint").alias("weight"))
-              .unionByName(points.select("key", "day", "phase", "pid",
-                                         F.lit(0).cast("bigint").alias("weight"))))
-    scanned = running_aggregates(events, ["key", "day", "phase", "pid"], sums={"cum": "weight"})
-    base = broadcast_if_small(
-        scanned.groupBy("key").agg(F.min(F.col("cum") - F.col("weight")).alias("base")))
-    probes = scanned.where(F.col("pid").isNotNull())
-    return probes.join(base, "key", "inner").select(
-        "pid", (F.col("cum") - F.col("base")).alias("below"))
+    starts = stored.groupBy("key", F.col("s").alias("day")).agg(
+        F.count(F.lit(1)).alias("w_start")).select(
+        "key", "day", F.lit(STORED_START).alias("phase"), F.lit(None).cast("bigint").alias("pid"),
+        "w_start", F.lit(0).cast("bigint").alias("w_end"))
+    ends = stored.groupBy("key", F.col("e").alias("day")).agg(
+        F.count(F.lit(1)).alias("w_end")).select(
+        "key", "day", F.lit(STORED_END).alias("phase"), F.lit(None).cast("bigint").alias("pid"),
+        F.lit(0).cast("bigint").alias("w_start"), "w_end")
+    zero = F.lit(0).cast("bigint")
+    probe_starts = probes.select("key", F.col("s").alias("day"),
+                                 F.lit(PROBE_START).alias("phase"), "pid", zero.alias("w_start"),
+                                 zero.alias("w_end"))
+    probe_ends = probes.select("key", F.col("e").alias("day"), F.lit(PROBE_END).alias("phase"),
+                               "pid", zero.alias("w_start"), zero.alias("w_end"))
+    events = starts.unionByName(ends).unionByName(probe_starts).unionByName(probe_ends)
+    scanned = running_aggregates(events, ["key", "day", "phase", "pid"],
+                                 sums={"cum_start": "w_start", "cum_end": "w_end"})
+    base = broadcast_if_small(scanned.groupBy("key").agg(
+        F.min(F.col("cum_start") - F.col("w_start")).alias("base_start"),
+        F.min(F.col("cum_end") - F.col("w_end")).alias("base_end")))
+    at_probes = scanned.where(F.col("pid").isNotNull()).join(base, "key", "inner")
+    started = at_probes.where(F.col("phase") == PROBE_END).select(
+        "pid", (F.col("cum_start") - F.col("base_start")).alias("started"))
+    ended = at_probes.where(F.col("phase") == PROBE_START).select(
+        "pid", (F.col("cum_end") - F.col("base_end")).alias("ended"))
+    return started.join(ended, "pid", "inner")
 
 
 def count_overlaps(probes: DataFrame, stored: DataFrame, *, probe_id: str, probe_key: str,
@@ -69,16 +91,8 @@ def count_overlaps(probes: DataFrame, stored: DataFrame, *, probe_id: str, probe
     p_forward = p_valid.where(F.col("s") <= F.col("e"))
     s_forward = s.where(F.col("s") <= F.col("e"))
 
-    starts = s_forward.groupBy("key", F.col("s").alias("day")).agg(F.count(F.lit(1)).alias("weight")) \
-        .withColumn("phase", F.lit(0))
-    started = _prefix_counts(
-        p_forward.select("key", F.col("e").alias("day"), F.lit(1).alias("phase"), "pid"), starts)
-    ends = s_forward.groupBy("key", F.col("e").alias("day")).agg(F.count(F.lit(1)).alias("weight")) \
-        .withColumn("phase", F.lit(1))
-    ended = _prefix_counts(
-        p_forward.select("key", F.col("s").alias("day"), F.lit(0).alias("phase"), "pid"), ends)
-    forward = started.join(ended.withColumnRenamed("below", "ended"), "pid", "left") \
-        .select("pid", (F.col("below") - F.coalesce(F.col("ended"), F.lit(0))).alias("n"))
+    forward = _prefix_counts(p_forward, s_forward).select(
+        "pid", (F.col("started") - F.col("ended")).alias("n"))
 
     # Pairs with a backwards range on either side keep the literal predicate.
     p_backward = p_valid.where(F.col("s") > F.col("e"))
