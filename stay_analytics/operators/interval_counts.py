@@ -19,6 +19,13 @@ formed, so a key holding a third of all rows costs no more than any other.
 Ranges written backwards (end before start) do not fit the formula; pairs
 that involve one are counted with the bucketed overlap join, with the literal
 predicate.
+
+The prefix scan has a fixed cost (a range shuffle and a checkpoint), so when
+the busiest (key, date bucket) is provably small the bucketed pair join is
+used instead: one aggregate over both sides measures the largest bucket on
+each side, and pairs are formed only if their product, the most comparisons
+any one task can make, stays within ``PAIR_WORK_LIMIT``.  Beyond it the
+prefix counts above handle every key exactly.
 """
 
 from __future__ import annotations
@@ -26,11 +33,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stay_analytics.operators.intervals import overlap_pairs, within_span
+from stay_analytics.operators.intervals import (
+    DEFAULT_BUCKET_DAYS,
+    overlap_pairs,
+    spread_over_buckets,
+    within_span,
+)
 from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
 
 
+# Most row comparisons one (key, date bucket) may cost before pairing gives
+# way to prefix counting.
+PAIR_WORK_LIMIT = 5_000_000
+
 # Order of rows sharing a key and a day in the prefix scan: a probe's start
 # comes before stored ends of that day (they do not end before it), stored
 # starts come before a probe's end (they start on or before it).
@@ -73,7 +89,8 @@ def _prefix_counts(probes: DataFrame, stored: DataFrame) -> DataFrame:
 
 def count_overlaps(probes: DataFrame, stored: DataFrame, *, probe_id: str, probe_key: str,
                    stored_key: str, probe_range: tuple[str, str] = ("start_date", "end_date"),
-                   stored_range: tuple[str, str] = ("start_date", "end_date")) -> DataFrame:
+                   stored_range: tuple[str, str] = ("start_date", "end_date"),
+                   pair_work_limit: int = PAIR_WORK_LIMIT) -> DataFrame:
     """``(probe_id, overlaps)``: stored rows (repeats count) overlapping each probe.
 
     Every probe row appears once (``probe_id`` must be unique); null keys or
@@ -88,6 +105,12 @@ def count_overlaps(probes: DataFrame, stored: DataFrame, *, probe_id: str, probe
     s = stored.select(F.col(stored_key).alias("key"), ss.alias("s"), se.alias("e")) \
         .where(F.col("key").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
     p_valid = p.where(F.col("key").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())
+    most_probes, most_stored = _busiest_buckets(p_valid, s)
+    if most_probes * most_stored <= pair_work_limit:
+        pairs = overlap_pairs(p_valid, s, left_key="key", right_key="key", left_carry=["pid"],
+                              right_carry=[], left_range=("s", "e"), right_range=("s", "e"))
+        counted = pairs.groupBy(F.col("l_pid").alias("pid")).agg(F.count(F.lit(1)).alias("n"))
+        return _one_row_per_probe(p, counted, probe_id)
     p_forward = p_valid.where(F.col("s") <= F.col("e"))
     s_forward = s.where(F.col("s") <= F.col("e"))
 
@@ -107,6 +130,23 @@ def count_overlaps(probes: DataFrame, stored: DataFrame, *, probe_id: str, probe
         .groupBy(F.col("l_pid").alias("pid")).agg(F.count(F.lit(1)).alias("n"))
 
     counted = forward.unionByName(backward).groupBy("pid").agg(F.sum("n").alias("n"))
+    return _one_row_per_probe(p, counted, probe_id)
+
+
+def _busiest_buckets(p: DataFrame, s: DataFrame) -> tuple[int, int]:
+    """Largest number of probe rows and of stored rows sharing a (key, date bucket)."""
+    width = DEFAULT_BUCKET_DAYS
+    sides = (spread_over_buckets(p, "key", "s", "e", "l_", [], width)
+             .select(F.lit("probe").alias("side"), F.col("l_key").alias("key"), "bucket")
+             .unionByName(spread_over_buckets(s, "key", "s", "e", "r_", [], width)
+                          .select(F.lit("stored").alias("side"), F.col("r_key").alias("key"),
+                                  "bucket")))
+    sizes = {r.side: r.most for r in sides.groupBy("side", "key", "bucket").count()
+             .groupBy("side").agg(F.max("count").alias("most")).collect()}
+    return int(sizes.get("probe") or 0), int(sizes.get("stored") or 0)
+
+
+def _one_row_per_probe(p: DataFrame, counted: DataFrame, probe_id: str) -> DataFrame:
     return p.select("pid").join(counted, "pid", "left").select(
         F.col("pid").alias(probe_id),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("overlaps"))

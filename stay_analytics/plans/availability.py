@@ -7,8 +7,9 @@ for the same room id and ``start_date <= request.end_date`` and
 on another guest's checkout day is a conflict.  Requests name room *ids*;
 callers holding room numbers join to ``room`` first.
 
-All range matching goes through the bucketed overlap join, so a room with
-many reservations does not turn into a quadratic task.
+Range matching goes through the bucketed overlap join, so a room with many
+reservations does not turn into a quadratic task; overlap counts switch to
+pair-free prefix counting when a room's date bucket is too busy to pair.
 """
 
 from __future__ import annotations
@@ -42,8 +43,9 @@ def request_overlaps(requests: DataFrame, reservation: DataFrame) -> DataFrame:
 def overlap_counts(requests: DataFrame, reservation: DataFrame) -> DataFrame:
     """``(request_id, room, overlap_count)``, one row per request, 0 when nothing overlaps.
 
-    Counted from prefix counts of starts and ends, never by pairing requests
-    with reservations, so a busy room costs no more than a quiet one.
+    Requests are paired with reservations only while the busiest room and
+    date bucket is provably small; otherwise the count comes from prefix
+    counts of starts and ends, so a busy room costs no more than a quiet one.
     """
     counts = count_overlaps(requests, reservation, probe_id="request_id", probe_key="room",
                             stored_key="room_id")

@@ -225,9 +225,9 @@ def reservation_overlap_count(accepted: DataFrame, stored: DataFrame,
     smaller ``event_id``; with ``include_self`` the row counts itself when its
     range is not reversed.
     """
-    # Stored rows: counted from prefix counts, without pairing (history can be long
-    # and one room busy).  New rows: the bucketed pair join, which carries the
-    # event-order condition.
+    # Stored rows: counted by ``count_overlaps`` (pairs only while provably small,
+    # else prefix counts; history can be long and one room busy).  New rows: the
+    # bucketed pair join, which carries the event-order condition.
     vs_stored = count_overlaps(accepted, stored, probe_id="event_id", probe_key="room_id",
                                stored_key="room_id")
     earlier = F.col("r_event_id") < F.col("l_event_id")

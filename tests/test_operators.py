@@ -113,14 +113,15 @@ def test_components_match_union_find(spark, links):
 
 
 @SETTINGS
-@given(probes=interval_rows, stored=interval_rows)
-def test_overlap_counts_match_brute_force(spark, probes, stored):
+@given(probes=interval_rows, stored=interval_rows, limit=st.sampled_from([0, 10_000]))
+def test_overlap_counts_match_brute_force(spark, probes, stored, limit):
+    """Both ways of counting: prefix counts (limit 0) and bucketed pairs."""
     from stay_analytics.operators.interval_counts import count_overlaps
 
     pf, sf = _frame(spark, probes, "pid"), _frame(spark, stored, "sid")
     got = {r.pid: r.overlaps for r in count_overlaps(
         pf, sf, probe_id="pid", probe_key="k", stored_key="k",
-        probe_range=("s", "e"), stored_range=("s", "e")).collect()}
+        probe_range=("s", "e"), stored_range=("s", "e"), pair_work_limit=limit).collect()}
     want = {i: sum(1 for (k2, s2, e2) in stored
                    if None not in (k1, s1, e1, k2, s2, e2) and k1 == k2 and s2 <= e1 and e2 >= s1)
             for i, (k1, s1, e1) in enumerate(probes)}
