@@ -73,3 +73,32 @@ def running_aggregates(df: DataFrame, order_col: str | list[str],
     for o in maxes:
         out = out.withColumn(o, F.greatest(F.col(f"_off_{o}"), F.col(f"_loc_{o}")))
     return out.select(*df.columns, *sums.keys(), *maxes.keys())
+
+
+def running_count_and_gap(df: DataFrame, order_col: str | list[str], flag: str, value: str,
+                          count_out: str, gap_out: str,
+                          partitions: int | None = None) -> DataFrame:
+    """One scan for ``C`` = running sum of ``flag`` and ``G`` = running max of ``value - C``.
+
+    Both are inclusive; ``G`` ignores rows whose ``value`` is null.  Within a
+    partition ``value - C`` equals ``value - c_local - offset``, so each
+    partition reports its flag total and its largest ``value - c_local``; the
+    offsets of both follow from those summary rows (one per partition).
+    """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = _ranged(df, order, partitions)
+    local_w = (Window.partitionBy(_PART).orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_lc", F.sum(F.coalesce(F.col(flag), F.lit(0))).over(local_w)) \
+        .withColumn("_lgap", F.col(value) - F.col("_lc")) \
+        .withColumn("_lg", F.max("_lgap").over(local_w))
+    summary = local.groupBy(_PART).agg(F.sum(F.coalesce(F.col(flag), F.lit(0))).alias("_t"),
+                                       F.max("_lgap").alias("_m"))
+    before_w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    with_count = summary.withColumn("_off_c", F.coalesce(F.sum("_t").over(before_w), F.lit(0)))
+    offsets = with_count.withColumn("_v", F.col("_m") - F.col("_off_c")) \
+        .withColumn("_off_g", F.max("_v").over(before_w)).select(_PART, "_off_c", "_off_g")
+    out = local.join(F.broadcast(offsets), _PART, "inner")
+    return out.select(*df.columns,
+                      (F.col("_off_c") + F.col("_lc")).alias(count_out),
+                      F.greatest(F.col("_off_g"), F.col("_lg") - F.col("_off_c")).alias(gap_out))

@@ -42,7 +42,7 @@ from stay_analytics.functions.columns import (
 from stay_analytics.operators.interval_counts import count_overlaps
 from stay_analytics.operators.intervals import overlap_pairs
 from stay_analytics.operators.joins import broadcast_if_small
-from stay_analytics.operators.ordered_scan import running_aggregates
+from stay_analytics.operators.ordered_scan import running_aggregates, running_count_and_gap
 
 ACCEPTED, REDELIVERED, REJECTED = "accepted", "redelivered", "rejected"
 
@@ -145,11 +145,11 @@ def decide(feed: DataFrame, guest: DataFrame, room: DataFrame, stored: DataFrame
     checked = checked.withColumn("reasons", reasons).drop("_guest", "_room")
     eligible = ~F.col("redelivery") & (F.size("reasons") == 0)
     scan_input = checked.withColumn(
-        "_null_row", F.when(eligible & F.col("id").isNull(), F.lit(1)).otherwise(F.lit(0)))
-    counted = running_aggregates(scan_input, "event_id", sums={"_c": "_null_row"})
-    with_gap = counted.withColumn(
-        "_gap", F.when(eligible & F.col("id").isNotNull(), F.col("id") - F.col("_c")))
-    scanned = running_aggregates(with_gap, "event_id", maxes={"_g": "_gap"})
+        "_null_row", F.when(eligible & F.col("id").isNull(), F.lit(1)).otherwise(F.lit(0))) \
+        .withColumn("_supplied", F.when(eligible, F.col("id")))
+    # _c counts eligible null-id rows so far; _g is the running max of
+    # (supplied id - _c) over eligible rows with a supplied id.
+    scanned = running_count_and_gap(scan_input, "event_id", "_null_row", "_supplied", "_c", "_g")
 
     if stored_max is None:
         stored_max = max_id(stored)

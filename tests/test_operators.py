@@ -126,3 +126,23 @@ def test_overlap_counts_match_brute_force(spark, probes, stored, limit):
                    if None not in (k1, s1, e1, k2, s2, e2) and k1 == k2 and s2 <= e1 and e2 >= s1)
             for i, (k1, s1, e1) in enumerate(probes)}
     assert got == want
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.booleans(), st.one_of(st.none(), st.integers(-20, 60))),
+                     min_size=1, max_size=40),
+       parts=st.integers(1, 5))
+def test_count_and_gap_scan_matches_loop(spark, rows, parts):
+    from stay_analytics.operators.ordered_scan import running_count_and_gap
+
+    df = spark.createDataFrame([(i, int(f), v) for i, (f, v) in enumerate(rows)],
+                               "pos bigint, flag int, v bigint")
+    got = {r.pos: (r.c, r.g) for r in running_count_and_gap(
+        df, "pos", "flag", "v", "c", "g", partitions=parts).collect()}
+    want, count, best = {}, 0, None
+    for i, (f, v) in enumerate(rows):
+        count += int(f)
+        if v is not None:
+            best = v - count if best is None else max(best, v - count)
+        want[i] = (count, best)
+    assert got == want
