@@ -95,7 +95,8 @@ def guest_totals(reservation: DataFrame, transaksi: DataFrame) -> DataFrame:
 
 def guest_spend_rank(reservation: DataFrame, transaksi: DataFrame) -> DataFrame:
     """Every guest id with its total, dense rank by total (largest first) and share of all."""
-    totals = guest_totals(reservation, transaksi)
+    # Read three times (distinct totals, grand total, final rows): saved once.
+    totals = guest_totals(reservation, transaksi).checkpoint(eager=True)
     # Dense rank = position of the guest's total among distinct totals, largest
     # first: a running count over the distinct totals in descending order.
     distinct_totals = totals.select("total_spent").distinct() \
