@@ -8,7 +8,8 @@ for the first room of its type (rooms ranked by id within the type) that
 holds nothing overlapping its dates: the rooms it cannot use come from the
 bucketed overlap join against current occupancy, so work follows actual
 occupancy instead of pairing stays with every room of the type.  The first
-free rank is the smallest rank missing from that busy set.  Stays proposing
+free rank is the smallest rank missing from that busy set, found with joins
+on (stay, rank) rather than by gathering each stay's busy set.  Stays proposing
 the same room with overlapping dates are settled by id: the smaller id wins,
 the others look again next round.  Every round places at least one stay per
 contested room, and occupancy is saved with a reliable checkpoint each round.
@@ -44,6 +45,23 @@ def _ranked_rooms(room: DataFrame) -> DataFrame:
         "type_rooms")
 
 
+def _first_free_rank(busy_ranks: DataFrame) -> DataFrame:
+    """``(id, _free_rank)``: the smallest rank each stay does not find busy.
+
+    It is 1 when rank 1 is free, else one more than the smallest busy rank
+    whose successor is free.  Both come from joins on (id, rank), so no stay's
+    busy set is ever gathered into one row.  Stays with no busy rank are absent
+    (their first free rank is 1).
+    """
+    successor = busy_ranks.select("id", (F.col("type_rank") - 1).alias("type_rank"))
+    gaps = busy_ranks.join(successor, ["id", "type_rank"], "left_anti") \
+        .groupBy("id").agg((F.min("type_rank") + 1).alias("_after_gap"))
+    first_busy = busy_ranks.where(F.col("type_rank") == 1).select("id", F.lit(True).alias("_one"))
+    return gaps.join(first_busy, "id", "left").select(
+        "id", F.when(F.col("_one").isNull(), F.lit(1).cast("bigint"))
+        .otherwise(F.col("_after_gap")).alias("_free_rank"))
+
+
 def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int = MAX_ROUNDS
                      ) -> DataFrame:
     """``(reservation_id, from_room_id, to_room_id, status)`` for every stay that must move."""
@@ -69,13 +87,10 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int =
         busy = overlap_pairs(pending, occupancy, left_key="type_group", right_key="type_group",
                              left_carry=["id"], right_carry=["room_id"], prune_right=True)
         busy_ranks = busy.join(rooms.select(F.col("room_id").alias("r_room_id"), "type_rank"),
-                               "r_room_id").groupBy(F.col("l_id").alias("id")) \
-            .agg(F.collect_set("type_rank").alias("_busy"))
-        with_free = pending.join(busy_ranks, "id", "left").withColumn(
-            "_free_rank",
-            F.array_min(F.array_except(
-                F.sequence(F.lit(1), F.coalesce(F.size("_busy"), F.lit(0)) + 1),
-                F.coalesce("_busy", F.array().cast("array<bigint>")))))
+                               "r_room_id").select(F.col("l_id").alias("id"), "type_rank") \
+            .distinct()
+        with_free = pending.join(_first_free_rank(busy_ranks), "id", "left").withColumn(
+            "_free_rank", F.coalesce(F.col("_free_rank"), F.lit(1).cast("bigint")))
         counts = rooms.select("type_group", "type_rooms").distinct()
         with_free = with_free.join(counts, "type_group", "left").checkpoint(eager=True)
         hopeless = with_free.where(F.col("_free_rank") > F.col("type_rooms"))
