@@ -343,10 +343,10 @@ def stream_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     reservation, guest = _tables(spark, data_dir, "reservation", "guest")
     work = new_work_dir(spark, "revenue-stream")
     charges = stream_aggregates.read_charge_stream(spark, data_dir.rstrip("/"), "transaksi.parquet")
-    updates = stream_aggregates.revenue_updates(charges, reservation, guest)
-    table = f"{work}/revenue"
-    stream_aggregates.start_upsert_stream(updates, table, f"{work}/checkpoint").awaitTermination()
-    return stream_aggregates.revenue_table(spark, table)
+    table = f"{work}/charge_totals"
+    stream_aggregates.start_upsert_stream(stream_aggregates.charge_total_updates(charges), table,
+                                          f"{work}/checkpoint").awaitTermination()
+    return stream_aggregates.revenue_table(spark, table, reservation, guest)
 
 
 # Schedules, identities, approximate figures and the SQL catalog.

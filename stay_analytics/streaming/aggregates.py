@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stay_analytics.functions.columns import CHARGE_SUM_TYPE
+from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.plans.ingest import DELIVERY_KEY
 from stay_analytics.schema import TRANSAKSI
 
@@ -85,9 +86,6 @@ FROM k GROUP BY window_start
 
 # Revenue totals maintained from the charges stream.
 
-REVENUE_KEY = ["reservation_id", "start_date", "end_date", "customer_name"]
-
-
 def read_charge_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(TRANSAKSI.struct).option("pathGlobFilter", file_glob)
@@ -96,17 +94,35 @@ def read_charge_stream(spark: SparkSession, landing_dir: str, file_glob: str = "
     return reader.parquet(landing_dir)
 
 
-def revenue_updates(charges: DataFrame, reservation: DataFrame, guest: DataFrame) -> DataFrame:
-    """Running charge totals per (reservation, dates, guest name), joined as stored."""
-    stays = reservation.select(F.col("id").alias("reservation_id"), "customer_id",
-                               "start_date", "end_date")
-    names = guest.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    lines = (charges.select("reservation_id", "room_price")
-             .join(stays, "reservation_id", "inner")
-             .join(names, "customer_id", "inner"))
-    return lines.groupBy(*REVENUE_KEY).agg(
-        F.sum(F.col("room_price").cast("decimal(20,2)")).cast(CHARGE_SUM_TYPE).alias("total_price"))
+def charge_total_updates(charges: DataFrame) -> DataFrame:
+    """Running charge total per reservation id, kept in streaming state.
+
+    Each micro-batch touches only the state of the reservations it charges,
+    so its cost follows the batch, not the size of the reservation table.
+    """
+    return charges.groupBy("reservation_id").agg(
+        F.sum(F.col("room_price").cast("decimal(20,2)")).cast(CHARGE_SUM_TYPE).alias("charged"))
+
+
+def charge_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current per-reservation charge totals: the newest row per reservation id."""
+    return current_rows(spark, table_path, ["reservation_id"]).select("reservation_id", "charged")
 
 
-def revenue_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return current_rows(spark, table_path, REVENUE_KEY).select(*REVENUE_KEY, "total_price")
+def revenue_table(spark: SparkSession, table_path: str, reservation: DataFrame,
+                  guest: DataFrame) -> DataFrame:
+    """The revenue report over the stored per-reservation totals.
+
+    Reservation and guest rows are joined as stored, exactly as in the batch
+    report: a repeated row multiplies its totals and charges of unknown
+    reservations drop out.
+    """
+    totals = charge_totals(spark, table_path)
+    stays = reservation.join(totals, reservation["id"] == totals["reservation_id"], "inner") \
+        .drop("reservation_id")
+    names = broadcast_if_small(guest.select(F.col("id").alias("guest_id"),
+                                            F.col("name").alias("customer_name")))
+    joined = stays.join(names, stays["customer_id"] == names["guest_id"], "inner")
+    return joined.groupBy(F.col("id").alias("reservation_id"), "start_date", "end_date",
+                          "customer_name") \
+        .agg(F.sum("charged").cast(CHARGE_SUM_TYPE).alias("total_price"))

@@ -128,9 +128,10 @@ def test_revenue_stream_equals_report(spark, sf_small, scratch):
     _land_in_parts(spark, t["transaksi"], landing, 3, "id")
     charges = aggregates.read_charge_stream(spark, landing, max_files_per_trigger=1)
     table = f"{scratch}/revenue"
-    updates = aggregates.revenue_updates(charges, t["reservation"], t["guest"])
+    updates = aggregates.charge_total_updates(charges)
     aggregates.start_upsert_stream(updates, table, f"{scratch}/ckpt").awaitTermination()
-    got = aggregates.revenue_table(spark, table)
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 3
+    got = aggregates.revenue_table(spark, table, t["reservation"], t["guest"])
     want = reports.revenue_report(t["reservation"], t["guest"], t["transaksi"])
     assert sorted(norm_rows(r for r in got.collect()), key=repr) == \
         sorted(norm_rows(r for r in want.collect()), key=repr)
