@@ -34,10 +34,10 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "extended") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("extended")
+        df.explain(mode)
     text = out.getvalue()
     return text[text.index("== Physical Plan =="):]
 
@@ -57,10 +57,9 @@ def test_plan_shape(spark, sf_tiny, name):
 
 
 def test_scans_are_pruned_and_filtered(spark, sf_tiny):
-    plan = _plan(jobs.filter_date_overlap(spark, sf_tiny))
-    assert "PushedFilters: [IsNotNull(start_date), IsNotNull(end_date), " \
-           "LessThanOrEqual(start_date" in plan.replace("\n", " ") or \
-           "LessThanOrEqual(start_date,2024-07-31)" in plan
-    plan = _plan(jobs.total_money_gained(spark, sf_tiny))
+    plan = _plan(jobs.filter_date_overlap(spark, sf_tiny), "formatted")
+    assert ("LessThanOrEqual(start_date,2024-07-31), GreaterThanOrEqual(end_date,2024-07-01)]"
+            in plan)
+    plan = _plan(jobs.total_money_gained(spark, sf_tiny), "formatted")
     assert "ReadSchema: struct<reservation_id:bigint,room_price:decimal(8,2)>" in plan
     assert "ReadSchema: struct<id:bigint,start_date:date,end_date:date>" in plan
