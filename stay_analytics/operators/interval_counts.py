@@ -39,7 +39,6 @@ from stay_analytics.operators.intervals import (
     spread_over_buckets,
     within_span,
 )
-from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.operators.ordered_scan import running_aggregates
 
 
@@ -76,9 +75,10 @@ def _prefix_counts(probes: DataFrame, stored: DataFrame) -> DataFrame:
     events = starts.unionByName(ends).unionByName(probe_starts).unionByName(probe_ends)
     scanned = running_aggregates(events, ["key", "day", "phase", "pid"],
                                  sums={"cum_start": "w_start", "cum_end": "w_end"})
-    base = broadcast_if_small(scanned.groupBy("key").agg(
+    # One row per key; adaptive execution broadcasts it once its size is measured.
+    base = scanned.groupBy("key").agg(
         F.min(F.col("cum_start") - F.col("w_start")).alias("base_start"),
-        F.min(F.col("cum_end") - F.col("w_end")).alias("base_end")))
+        F.min(F.col("cum_end") - F.col("w_end")).alias("base_end"))
     at_probes = scanned.where(F.col("pid").isNotNull()).join(base, "key", "inner")
     started = at_probes.where(F.col("phase") == PROBE_END).select(
         "pid", (F.col("cum_start") - F.col("base_start")).alias("started"))

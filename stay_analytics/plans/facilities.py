@@ -46,8 +46,8 @@ def facility_charge_totals(transaksi: DataFrame, hotelfacility: DataFrame) -> Da
         F.countDistinct("id").alias("charges"),
         charge_sum("room_price").alias("total"),
         F.count(F.when(F.col("room_price") < 0, F.lit(1))).alias("refunds"))
-    names = broadcast_if_small(
-        hotelfacility.select(F.col("id").alias("hid"), "name").dropDuplicates(["hid"]))
+    named = hotelfacility.select(F.col("id").alias("hid"), "name")
+    names = broadcast_if_small(named.dropDuplicates(["hid"]), bound_by=named)
     return per_facility.join(names, per_facility["facility_id"] == names["hid"], "left") \
         .select("facility_id", "name", "charges", "total", "refunds")
 

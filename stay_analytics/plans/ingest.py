@@ -56,8 +56,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def _existing(keys: DataFrame, column: str, flag: str) -> DataFrame:
-    return broadcast_if_small(
-        keys.select(F.col(column).alias(flag)).where(F.col(flag).isNotNull()).distinct())
+    values = keys.select(F.col(column).alias(flag))
+    return broadcast_if_small(values.where(F.col(flag).isNotNull()).distinct(), bound_by=values)
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:

@@ -81,8 +81,8 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for fk in FOREIGN_KEYS:
         child = tables[fk.child]
-        parents = broadcast_if_small(
-            tables[fk.parent].select(F.col("id").alias("parent_id")).distinct())
+        parent_ids = tables[fk.parent].select(F.col("id").alias("parent_id"))
+        parents = broadcast_if_small(parent_ids.distinct(), bound_by=parent_ids)
         orphans = (child.select(F.col("id"), F.col(fk.column).alias("missing_key"))
                    .where(F.col("missing_key").isNotNull())
                    .join(parents, F.col("missing_key") == F.col("parent_id"), "left_anti"))
