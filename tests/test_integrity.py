@@ -25,6 +25,7 @@ def test_checks_match_sql(spark, request, which, job, sql):
 
 
 def _clean_tables(spark):
+    # One clean row per table; the guest's name and contacts are made up for the test.
     guest = spark.createDataFrame([(1, "Guest A", "a@example.com", "0000000001")],
                                   "id bigint, name string, email string, phone string")
     room = spark.createDataFrame([(1, 101, "Standard", 100)],

@@ -40,7 +40,7 @@ def test_ordered_views(spark, request, which):
 
 
 def _seed(spark):
-    """The database's own three-row seed, with placeholder guest details."""
+    """The database's own three-row seed; guest names and contacts are made up for the test."""
     guest = spark.createDataFrame(
         [(1, "Guest A", "a@example.com", "0000000001"), (2, "Guest B", "b@example.com", "0000000002"),
          (3, "Guest C", "c@example.com", "0000000003")],
