@@ -226,6 +226,11 @@ def room_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.room_utilization(*_tables(spark, data_dir, "room", "reservation"))
 
 
+def revenue_per_available_room(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occupancy.revenue_per_available_room(
+        *_tables(spark, data_dir, "room", "reservation", "transaksi"))
+
+
 def stay_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.stay_length_distribution(*_tables(spark, data_dir, "reservation"))
 

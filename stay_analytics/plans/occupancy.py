@@ -96,3 +96,69 @@ STAY_LENGTH_DISTRIBUTION_SQL = f"""
 SELECT CAST(date_diff('day', start_date, end_date) AS INTEGER) AS nights, COUNT(*) AS reservations
 FROM {_ONCE_SQL} o GROUP BY 1
 """
+
+
+def revenue_per_available_room(room: DataFrame, reservation: DataFrame, transaksi: DataFrame
+                               ) -> DataFrame:
+    """Monthly average daily rate and revenue per available room-night.
+
+    Per calendar month with at least one booked night: ``nights_sold`` =
+    distinct (room, night) pairs booked by reservations of known rooms (nights
+    ``start_date <= d < end_date``, overlaps counted once);
+    ``nights_available`` = rooms in the room table times the days of the month;
+    ``charged`` = charges (each once) of stays of known rooms starting that
+    month; ``adr`` = charged / nights_sold; ``revpar`` = charged /
+    nights_available.
+    """
+    once = distinct_reservations(reservation)
+    rooms = room.select(F.col("id").alias("room_id")).where(F.col("room_id").isNotNull()).distinct()
+    known = once.join(rooms, "room_id", "left_semi")
+    sold = (known.where(F.col("start_date") < F.col("end_date"))
+            .select("room_id", F.explode(F.sequence("start_date", F.date_sub("end_date", 1)))
+                    .alias("night"))
+            .distinct()
+            .groupBy(F.trunc("night", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("nights_sold")))
+    charges = transaksi.dropDuplicates(["id"]).groupBy("reservation_id").agg(
+        F.sum(F.col("room_price").cast("decimal(20,2)")).alias("charged"))
+    by_month = (known.where(F.col("start_date").isNotNull())
+                .join(charges, known["id"] == charges["reservation_id"], "inner")
+                .groupBy(F.trunc("start_date", "month").alias("month"))
+                .agg(F.sum("charged").alias("charged")))
+    room_count = rooms.count()
+    days = F.datediff(F.add_months("month", 1), F.col("month"))
+    out = sold.join(by_month, "month", "left").select(
+        "month", "nights_sold",
+        (F.lit(room_count) * days).cast("bigint").alias("nights_available"),
+        F.coalesce(F.col("charged"), F.lit(0)).cast("decimal(30,2)").alias("charged"))
+    return out.select(
+        "month", "nights_sold", "nights_available", "charged",
+        (F.col("charged").cast("double") / F.col("nights_sold")).alias("adr"),
+        (F.col("charged").cast("double") / F.col("nights_available")).alias("revpar"))
+
+
+REVENUE_PER_AVAILABLE_ROOM_SQL = """
+WITH once AS (SELECT DISTINCT * FROM reservation WHERE room_id IN (SELECT id FROM room)),
+     sold AS (
+       SELECT CAST(date_trunc('month', night) AS DATE) AS month, COUNT(*) AS nights_sold
+       FROM (SELECT DISTINCT room_id,
+                    CAST(unnest(generate_series(start_date, end_date - INTERVAL 1 DAY, INTERVAL 1 DAY))
+                         AS DATE) AS night
+             FROM once WHERE start_date < end_date)
+       GROUP BY 1),
+     ch AS (SELECT reservation_id, SUM(room_price) AS charged
+            FROM (SELECT DISTINCT * FROM transaksi) GROUP BY reservation_id),
+     by_month AS (
+       SELECT CAST(date_trunc('month', o.start_date) AS DATE) AS month, SUM(ch.charged) AS charged
+       FROM once o JOIN ch ON ch.reservation_id = o.id
+       WHERE o.start_date IS NOT NULL GROUP BY 1),
+     rooms AS (SELECT COUNT(DISTINCT id) AS n FROM room)
+SELECT s.month, s.nights_sold,
+       CAST((SELECT n FROM rooms) * date_diff('day', s.month, s.month + INTERVAL 1 MONTH) AS BIGINT)
+           AS nights_available,
+       CAST(COALESCE(b.charged, 0) AS DECIMAL(30,2)) AS charged,
+       CAST(COALESCE(b.charged, 0) AS DOUBLE) / s.nights_sold AS adr,
+       CAST(COALESCE(b.charged, 0) AS DOUBLE)
+           / ((SELECT n FROM rooms) * date_diff('day', s.month, s.month + INTERVAL 1 MONTH)) AS revpar
+FROM sold s LEFT JOIN by_month b ON b.month = s.month
+"""

@@ -10,6 +10,7 @@ CASES = [
     (jobs.room_occupancy_by_day, occupancy.ROOM_OCCUPANCY_BY_DAY_SQL),
     (jobs.room_utilization, occupancy.ROOM_UTILIZATION_SQL),
     (jobs.stay_length_distribution, occupancy.STAY_LENGTH_DISTRIBUTION_SQL),
+    (jobs.revenue_per_available_room, occupancy.REVENUE_PER_AVAILABLE_ROOM_SQL),
     (jobs.cumulative_daily_revenue, revenue.CUMULATIVE_DAILY_REVENUE_SQL),
     (jobs.revenue_by_month, revenue.REVENUE_BY_MONTH_SQL),
     (jobs.revenue_by_room_type, revenue.REVENUE_BY_ROOM_TYPE_SQL),
