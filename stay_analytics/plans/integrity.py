@@ -79,10 +79,13 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     wrong with their rows.
     """
     frames = []
+    parent_sets: dict[str, DataFrame] = {}
     for fk in FOREIGN_KEYS:
         child = tables[fk.child]
-        parent_ids = tables[fk.parent].select(F.col("id").alias("parent_id"))
-        parents = broadcast_if_small(parent_ids.distinct(), bound_by=parent_ids)
+        if fk.parent not in parent_sets:
+            parent_ids = tables[fk.parent].select(F.col("id").alias("parent_id"))
+            parent_sets[fk.parent] = broadcast_if_small(parent_ids.distinct(), bound_by=parent_ids)
+        parents = parent_sets[fk.parent]
         orphans = (child.select(F.col("id"), F.col(fk.column).alias("missing_key"))
                    .where(F.col("missing_key").isNotNull())
                    .join(parents, F.col("missing_key") == F.col("parent_id"), "left_anti"))
