@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,18 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@cache
+def _block_scales() -> tuple[np.ndarray, np.ndarray]:
+    return powers(_BYTE, _BLOCK_BYTES), powers(pow(_BYTE, -1, 1 << 64), _BLOCK_BYTES)
+
+
+def _scales(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the byte multiplier and of its inverse, kept for blocks of the usual size."""
+    if size <= _BLOCK_BYTES:
+        return _block_scales()
+    return powers(_BYTE, size), powers(pow(_BYTE, -1, 1 << 64), size)
+
+
 def hashed_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE,
                  lower: bool = False) -> Iterator[Block]:
     """Blocks of about two megabytes of text; one longer text is a block of its own."""
@@ -80,16 +93,12 @@ def hashed_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE,
         begins[inner] = inside[inner]
         stops[inner - 1] = inside[inner - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        if len(starts):
-            lengths = ends - starts
-            weights = powers(_BYTE, int(lengths.max()))
-            letters_at = np.flatnonzero(inside)
-            word_first = np.cumsum(lengths) - lengths
-            place = np.arange(len(letters_at)) - np.repeat(word_first, lengths)
-            hashes = mixed(np.add.reduceat(values[data[letters_at]] * weights[place], word_first)
-                           + lengths.astype(np.uint64))
-        else:
-            hashes = np.zeros(0, np.uint64)
+        # Each byte counts by its place in the block; dividing by the power at the word's
+        # start leaves its place in the word.
+        up, down = _scales(size)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(values[data] * up[:size], out=sums[1:])
+        hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
         yield Block(first, np.searchsorted(starts, edges), hashes, starts, ends, data)
         first = last
 
