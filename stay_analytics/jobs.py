@@ -25,6 +25,7 @@ from stay_analytics.plans import (
     integrity,
     loading,
     occupancy,
+    payments,
     pricing,
     rebooking,
     relational,
@@ -39,10 +40,6 @@ from stay_analytics.sources.tables import load_tables, table_path, typed_table_s
 from stay_analytics.streaming import aggregates as stream_aggregates
 from stay_analytics.streaming import feed as feed_stream
 
-# Time stamped on payments made by the batch payment job, so reruns agree.
-PAYMENT_TIME = dt.datetime(2026, 1, 1, 0, 0, 0)
-
-
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     apply_runtime_settings(spark)
     loaded = load_tables(spark, data_dir, names)
@@ -195,11 +192,12 @@ def _accepted(spark: SparkSession, data_dir: str):
     return room, reservation, ingest.accepted_reservations(decisions)
 
 
-def process_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def process_payment(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
+                    ) -> DataFrame:
+    """Payments of the accepted feed rows, dated ``now`` or else when the job runs."""
     room, _, accepted = _accepted(spark, data_dir)
-    payments = ingest.process_payment(accepted, room, PAYMENT_TIME)
     path = f"{new_work_dir(spark, 'payments')}/payment"
-    loading.append_rows_typed(path, payments)
+    loading.append_rows_typed(path, ingest.process_payment(accepted, room, now))
     return spark.read.schema(PAYMENT_SCHEMA).parquet(path)
 
 
@@ -318,8 +316,18 @@ def stream_reservation_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream.ingest_statuses(store)
 
 
-def stream_process_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    sinks = feed_stream.FeedSinks(payments=True, payment_time=PAYMENT_TIME)
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money received next to money charged, with the feed's own payments included."""
+    payment, transaksi = _tables(spark, data_dir, "payment", "transaksi")
+    room, reservation, accepted = _accepted(spark, data_dir)
+    new = ingest.process_payment(accepted, room)
+    return payments.payment_reconciliation(payment, new, transaksi, reservation)
+
+
+def stream_process_payment(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
+                           ) -> DataFrame:
+    """The same payments from the stream, dated ``now`` or else when each batch is processed."""
+    sinks = feed_stream.FeedSinks(payments=True, payment_time=now)
     store, _ = _run_feed_stream(spark, data_dir, sinks)
     return feed_stream.payments(store)
 
@@ -479,8 +487,8 @@ def concat_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return relational.concat_message(*_tables(spark, data_dir, "room"))
 
 
-def now_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relational.now_timestamp(*_tables(spark, data_dir, "reservation"), now=PAYMENT_TIME)
+def now_timestamp(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    return relational.now_timestamp(*_tables(spark, data_dir, "reservation"), now=now)
 
 
 # Forecasting and modelling.

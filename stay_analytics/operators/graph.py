@@ -22,11 +22,8 @@ from pyspark.sql import functions as F
 
 from stay_analytics.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
-
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS
-                     ) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` with ``label`` the smallest node of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``node`` and ``key``.
@@ -35,7 +32,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")) \
         .checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = edges.join(key_min, "key").groupBy("node") \
             .agg(F.min("key_label").alias("via_keys"))
@@ -50,4 +47,3 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_R
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

@@ -58,7 +58,7 @@ def top_spenders_by_room_type(room: DataFrame, reservation: DataFrame, transaksi
         room.select(F.col("id").alias("rid"), room_type_key("type").alias("room_type")))
     charged = _charges_once(transaksi)
     spend = (once.join(charged, once["id"] == charged["reservation_id"], "inner")
-             .join(rooms, once["room_id"] == rooms["rid"], "left")
+             .join(rooms, once["room_id"] == rooms["rid"], "inner")
              .groupBy("room_type", "customer_id")
              .agg(F.sum("charged").cast(CHARGE_SUM_TYPE).alias("total_spent"))
              .where(F.col("total_spent").isNotNull()))
@@ -74,7 +74,7 @@ WITH once AS (SELECT DISTINCT * FROM reservation),
      spend AS (
        SELECT lower(trim(m.type)) AS room_type, o.customer_id,
               CAST(SUM(c.room_price) AS DECIMAL(30,2)) AS total_spent
-       FROM ch c JOIN once o ON c.reservation_id = o.id LEFT JOIN room m ON o.room_id = m.id
+       FROM ch c JOIN once o ON c.reservation_id = o.id JOIN room m ON o.room_id = m.id
        GROUP BY 1, 2 HAVING SUM(c.room_price) IS NOT NULL),
      ranked AS (
        SELECT room_type, CAST(row_number() OVER (PARTITION BY room_type

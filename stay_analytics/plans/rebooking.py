@@ -29,8 +29,6 @@ from stay_analytics.operators.ordered_scan import running_aggregates
 from stay_analytics.plans.availability import distinct_reservations, double_booking_pairs
 from stay_analytics.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def _ranked_rooms(room: DataFrame) -> DataFrame:
     """``(room_id, type_group, type_rank, type_rooms)``: rooms ranked by id within their type."""
@@ -62,8 +60,7 @@ def _first_free_rank(busy_ranks: DataFrame) -> DataFrame:
         .otherwise(F.col("_after_gap")).alias("_free_rank"))
 
 
-def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int = MAX_ROUNDS
-                     ) -> DataFrame:
+def rebook_conflicts(reservation: DataFrame, room: DataFrame) -> DataFrame:
     """``(reservation_id, from_room_id, to_room_id, status)`` for every stay that must move."""
     checkpoint_root(reservation.sparkSession)
     once = distinct_reservations(reservation).where(
@@ -81,9 +78,7 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int =
     no_room = [pending.where(F.col("type_group").isNull())
                .select("id", F.col("room_id").alias("from_room_id"))]
     pending = pending.where(F.col("type_group").isNotNull())
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         busy = overlap_pairs(pending, occupancy, left_key="type_group", right_key="type_group",
                              left_carry=["id"], right_carry=["room_id"], prune_right=True)
         busy_ranks = busy.join(rooms.select(F.col("room_id").alias("r_room_id"), "type_rank"),
@@ -112,9 +107,6 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame, max_rounds: int =
         pending = proposals.join(clashes, "id", "left_semi") \
             .select("id", "room_id", "type_group", "start_date", "end_date") \
             .checkpoint(eager=True)
-    else:
-        if not pending.isEmpty():
-            raise RuntimeError(f"rebooking did not settle within {max_rounds} rounds")
 
     moved = None
     for part in placed:

@@ -71,6 +71,11 @@ TRANSAKSI = TableSpec(
     (("id", T.LongType()), ("reservation_id", T.LongType()), ("facility_id", T.LongType()),
      ("room_price", MONEY)),
 )
+PAYMENT = TableSpec(
+    "payment",
+    (("id", T.LongType()), ("reservation_id", T.LongType()), ("amount", T.DecimalType(10, 2)),
+     ("payment_date", T.TimestampType())),
+)
 ROOM_REQUEST = TableSpec(
     "room_request",
     (("request_id", T.LongType()), ("room", T.LongType()), ("start_date", T.DateType()),
@@ -92,7 +97,7 @@ DATABASE_TABLES: tuple[TableSpec, ...] = (
 )
 
 TABLES: dict[str, TableSpec] = {
-    spec.name: spec for spec in DATABASE_TABLES + (ROOM_REQUEST, RESERVATION_FEED)
+    spec.name: spec for spec in DATABASE_TABLES + (PAYMENT, ROOM_REQUEST, RESERVATION_FEED)
 }
 
 

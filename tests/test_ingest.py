@@ -116,7 +116,8 @@ def test_auto_increment_ids(spark, sf_small):
 
 
 def test_process_payment_and_update_where(spark, sf_small):
-    payments = jobs.process_payment(spark, sf_small).collect()
+    payments = jobs.process_payment(
+        spark, sf_small, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).collect()
     assert payments and all(p.payment_date == dt.datetime(2026, 1, 1) for p in payments)
     assert len({p.reservation_id for p in payments}) == len(payments)
     rooms = jobs.update_where(spark, sf_small).collect()

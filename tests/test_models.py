@@ -30,7 +30,8 @@ def test_forecast_matches_lagged_history(spark, sf_small):
 
 def test_charge_model_beats_amenity_mean_on_held_out_rows(spark, sf_small):
     t = load_tables(spark, sf_small, ["transaksi", "reservation", "room"])
-    features = charge_model.charge_features(t["transaksi"], t["reservation"], t["room"]).cache()
+    features = charge_model.charge_features(t["transaksi"], t["reservation"], t["room"])
+    features = charge_model.with_category_means(features).cache()
     model = charge_model.fit_charge_model(features, max_iter=15, max_depth=4)
     scored = charge_model.score_charges(model, features).cache()
     assert scored.count() == t["transaksi"].dropDuplicates(["id"]).count()
@@ -38,3 +39,16 @@ def test_charge_model_beats_amenity_mean_on_held_out_rows(spark, sf_small):
     assert err.model_mae < err.baseline_mae
     flagged = scored.where("flagged").count()
     assert 0 < flagged < scored.count() * 0.2
+
+
+def test_charge_model_takes_any_number_of_amenities(spark):
+    rows = [(i, 1, i % 300, float(i % 300)) for i in range(3000)]
+    charges = spark.createDataFrame(rows, "id long, reservation_id long, facility_id long, amount double")
+    charges = charges.withColumn("room_price", charges.amount.cast("decimal(8,2)")).drop("amount")
+    stays = spark.createDataFrame([(1, 1, 1, dt.date(2025, 1, 1), dt.date(2025, 1, 3))],
+                                  "id long, customer_id long, room_id long, start_date date, end_date date")
+    rooms = spark.createDataFrame([(1, 101, "Suite", None)],
+                                  "id long, room_number int, type string, price decimal(8,2)")
+    scored = charge_model.charge_amount_model(charges, stays, rooms)
+    err = scored.transform(charge_model.held_out_error).first()
+    assert scored.count() == 3000 and err.model_mae < 30

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,9 +27,18 @@ def test_matches_sql(spark, request, which, name):
                 ordered=name in ORDERED)
 
 
-def test_now_timestamp_is_fixed(spark, sf_tiny):
-    rows = jobs.now_timestamp(spark, sf_tiny).select("stamped_at").distinct().collect()
-    assert len(rows) == 1
+def test_now_timestamp_is_the_given_moment_or_the_current_one(spark, sf_tiny, monkeypatch):
+    given = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    seconds = lambda df: [r[0] for r in df.select(
+        F.col("stamped_at").cast("long")).distinct().collect()]
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert seconds(jobs.now_timestamp(spark, sf_tiny, given)) == [int(given.timestamp())]
+        assert abs(seconds(jobs.now_timestamp(spark, sf_tiny))[0] - time.time()) < 60
+    finally:
+        monkeypatch.undo()
+        time.tzset()
 
 
 def test_typed_scan_keeps_rows_and_rejects_bad_files(spark, sf_small, scratch):
