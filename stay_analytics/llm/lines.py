@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.documents import read_documents, text_hash
+from stay_analytics.llm.documents import computed_here, read_documents, text_hash
 from stay_analytics.session import checkpoint_root
 
 CHUNK_LINES = 4  # on average
@@ -81,7 +81,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     other = lambda chunk, i: ~F.coalesce(F.element_at("repeats", i) == chunk, F.lit(False))
     text = F.when(F.col("repeats").isNull(), F.col("whole")).otherwise(
         F.array_join(F.filter("chunks", other), "\n"))
-    return cut.withColumn("_text", text).select(*[
+    return cut.withColumn("_text", computed_here(text)).select(*[
         F.col("_text").alias(c) if c == "text" else F.col("_document")[c].alias(c)
         for c in docs.columns])
 

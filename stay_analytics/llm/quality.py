@@ -86,9 +86,12 @@ def measure(docs: DataFrame, text: str = "text", carry: list[str] | None = None)
 
 
 def host_verdicts(measured: DataFrame, host: str) -> DataFrame:
-    """(host, failure_rate, strict) for each host, rates shrunk by a prior fitted to all hosts."""
+    """(host, failure_rate, strict) for each host, rates shrunk by a prior fitted to all hosts.
+
+    The counts per host are saved, as both the prior and the verdicts read them.
+    """
     hosts = measured.groupBy(host).agg(F.count("*").alias("n"),
-                                       F.sum(F.col("soft_failed").cast("long")).alias("failed"))
+                                       F.sum(F.col("soft_failed").cast("long")).alias("failed")).checkpoint()
     rate = F.col("failed") / F.col("n")
     seen = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"),
                      F.sum("failed").alias("failed"),
@@ -127,6 +130,7 @@ def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The texts are measured twice, once for the hosts and once to decide, because
     saving them in between would cost more than measuring.
     """
+    checkpoint_root(spark)
     whole = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"),
                         F.col("source").alias("host"))
     hosts = host_verdicts(measure(whole, carry=["host"]), "host")
