@@ -6,8 +6,8 @@ an OR of ANDs.  The index lists the texts that hold each trigram (``postings``),
 lists are intersected per text, and only the texts left are searched with the rule.
 A rule such as a run of hexadecimal digits has no such trigram and scans every text.
 
-Null texts count as empty.  Equal texts share their entries in the index, and repeated
-rows are all returned.
+Null texts count as empty.  Rows that repeat both id and text share their
+entries in the index and are all returned.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stay_analytics.llm.documents import read_documents, text_hash
+from stay_analytics.llm.documents import read_documents
 from stay_analytics.llm.spans import labelled, with_spans, written
 
 BASE_RULES = {
@@ -80,22 +80,27 @@ def trigram_query(pattern: str) -> list[list[str]] | None:
     return [list(x) for x in sorted(query)]
 
 
+def _document() -> Column:
+    """Names a text by its id as well, so that copies of one text are spread over the tasks."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+
+
 def postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """(trigram, text_hash) for each text that holds the trigram, ignoring case."""
-    lowered = docs.select(text_hash().alias("text_hash"),
+    """(trigram, document) for each text that holds the trigram, ignoring case."""
+    lowered = docs.select(_document().alias("document"),
                           F.lower(F.coalesce("text", F.lit(""))).alias("lowered"))
     held = F.array_compact(F.array(*[F.when(F.contains("lowered", F.lit(t)), F.lit(t))
                                      for t in trigrams]))
-    return lowered.select("text_hash", F.explode(held).alias("trigram"))
+    return lowered.select("document", F.explode(held).alias("trigram"))
 
 
 def _candidates(index: DataFrame, queries: dict[str, list[list[str]]]) -> DataFrame:
-    """(text_hash, rules): the rules whose trigrams a text holds."""
-    held = index.groupBy("text_hash").agg(F.collect_set("trigram").alias("held"))
+    """(document, rules): the rules whose trigrams a text holds."""
+    held = index.groupBy("document").agg(F.collect_set("trigram").alias("held"))
     every = lambda need: F.size(F.array_intersect("held", F.array(*map(F.lit, need)))) == len(need)
     rules = [F.when(_any([every(need) for need in query]), F.lit(rule))
              for rule, query in queries.items()]
-    return held.select("text_hash", F.array_compact(F.array(*rules)).alias("rules")).where(
+    return held.select("document", F.array_compact(F.array(*rules)).alias("rules")).where(
         F.size("rules") > 0)
 
 
@@ -112,8 +117,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     indexed = {rule: q for rule, q in queries.items() if q}
     index = postings(docs, sorted({t for q in indexed.values() for need in q for t in need}))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                        text_hash().alias("text_hash"))
-    texts = texts.join(_candidates(index, indexed), "text_hash", "left")
+                        _document().alias("document"))
+    texts = texts.join(_candidates(index, indexed), "document", "left")
     wanted = {rule: F.array_contains("rules", rule) for rule in indexed}
     found = with_spans(texts, "text", RULES, wanted)
     value = lambda s: F.regexp_extract(s["found"], RULES["assign"], 1)
