@@ -70,8 +70,8 @@ def approx_busy_rooms(reservation: DataFrame) -> DataFrame:
     """Rooms holding at least ``BUSY_SHARE`` of all reservation rows with non-null room."""
     rows = reservation.where(F.col("room_id").isNotNull())
     counts = rows.groupBy("room_id").agg(F.count(F.lit(1)).alias("reservations_estimate"))
-    total = counts.agg(F.sum("reservations_estimate")).first()[0] or 0
-    return counts.where(F.col("reservations_estimate") >= F.lit(BUSY_SHARE * total))
+    total = counts.agg(F.sum("reservations_estimate")).scalar()
+    return counts.where(F.col("reservations_estimate") >= BUSY_SHARE * total)
 
 
 APPROX_BUSY_ROOMS_SQL = """
