@@ -1,14 +1,15 @@
 """Removal of repeated blocks of lines.
 
-A text is cut into chunks of a few lines where a rolling hash over its line hashes says
-so.  The cuts depend on the lines around them only, so the same block is cut alike
-wherever it stands, also after lines were added above it.  Chunks of two or more lines
-that occur more than once in the corpus stay where they occur first, by ``doc_id``, and
-are removed elsewhere if they are equal byte for byte.
-
-Each place of a chunk is compared with its first place, so a chunk found in a third of
-all documents costs a row per document.  A null text has no lines and stays null.  Rows
-that repeat both id and text are one document and keep or lose the same lines.
+A block is two or more lines with text in a row.  Each line and the next one with text make
+a pair, with any blank lines between them.  A pair that occurs more than once in the corpus
+stays where it occurs first, by ``doc_id`` and place, and its lines are removed elsewhere.
+As every line starts a pair, a repeated block goes as a whole wherever it starts, and the
+first place of every line is kept.  A line repeated on its own stays, as do blank lines
+around a block.
+
+Pairs are compared by SHA-256, so texts move only once, to the places found in them.  A null
+text has no lines and stays null.  Rows that repeat both id and text are one document and
+keep or lose the same lines.
 """
 
 from __future__ import annotations
@@ -19,68 +20,53 @@ from pyspark.sql import functions as F
 from stay_analytics.llm.documents import computed_here, read_documents, text_hash
 from stay_analytics.session import checkpoint_root
 
-CHUNK_LINES = 4  # on average
 KEY = ["_id", "_hash"]
 
 
-def with_chunks(rows: DataFrame) -> DataFrame:
-    """Add the text's ``chunks`` in order; joined by line breaks they are the text."""
-    rows = rows.withColumn("lines", F.split("text", "\n"))
-    rows = rows.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
+def _key() -> list[Column]:
+    return [F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), text_hash().alias("_hash")]
 
-    def is_end(i: Column) -> Column:
-        rolling = F.xxhash64(F.get("hashes", i - 1), F.get("hashes", i))
-        return (i == F.size("hashes") - 1) | ((i > 0) & (F.pmod(rolling, F.lit(CHUNK_LINES)) == 0))
 
-    rows = rows.withColumn("ends", F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), is_end))
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """(pair, at): the digest of each pair of lines, and its document, first and last line."""
+    rows = docs.select(*_key(), F.split("text", "\n").alias("lines"))
+    rows = rows.withColumn("filled", F.filter(F.transform("lines", lambda x, i: F.when(
+        x.rlike(r"[^\x20\x09-\x0D]"), i)), lambda i: i.isNotNull()))
 
-    def chunk(end: Column, j: Column) -> Column:
-        start = F.when(j > 0, F.get("ends", j - 1) + 1).otherwise(0)
-        return F.array_join(F.slice("lines", start + 1, end - start + 1), "\n")
+    def pair(first: Column, last: Column) -> Column:
+        both = F.array_join(F.slice("lines", first + 1, last - first + 1), "\n")
+        return F.when(last.isNotNull(), F.struct(
+            first.alias("first"), last.alias("last"), F.unhex(F.sha2(both, 256)).alias("pair")))
 
-    return rows.withColumn("chunks", F.transform("ends", chunk)).drop("lines", "hashes", "ends")
+    # The last line has no next one and gives a null.  explode_outer adds no filter on the
+    # array; pushed down, that filter would build the digests a second time.
+    pairs = F.zip_with("filled", F.slice("filled", 2, F.greatest(F.size("filled"), F.lit(1))), pair)
+    return (rows.select(*KEY, F.explode_outer(pairs).alias("x")).where("x IS NOT NULL")
+            .select("x.pair", F.struct(*KEY, "x.first", "x.last").alias("at")))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"),
-                       text_hash().alias("_hash"), "text")
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(_id, _hash, repeats): places of repeated chunks in a document, with the first one's text."""
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(_id, _hash, repeats): the lines of each document that are part of an earlier block."""
     checkpoint_root(docs.sparkSession)
-    texts = _keyed(docs)
-    # explode_outer adds no filter on the array; pushed down, that filter would build the
-    # line hashes anew for every line.
-    places = (with_chunks(texts).select(*KEY, F.posexplode_outer("chunks").alias("place", "chunk"))
-              .where(F.contains("chunk", F.lit("\n")))
-              .select(F.struct(*KEY, "place").alias("at"), F.xxhash64("chunk").alias("chunk"))
-              .checkpoint())
-    groups = places.groupBy("chunk").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    groups = groups.where("first <> last").select("chunk", "first")
-    # The documents that hold a first place, read again for the chunks' text.
-    wanted = groups.groupBy(F.col("first._id").alias("_id"), F.col("first._hash").alias("_hash")).agg(
-        F.collect_list(F.struct(F.col("first.place").alias("place"), "chunk")).alias("wanted"))
-    holders = texts.join(wanted, KEY).dropDuplicates(KEY)
-    firsts = with_chunks(holders).select(F.explode_outer(F.transform("wanted", lambda w: F.struct(
-        w["chunk"].alias("chunk"), F.get("chunks", w["place"]).alias("text")))).alias("x")).select("x.*")
-    later = places.join(groups, "chunk").where("at <> first").select("chunk", "at")
-    return later.join(firsts, "chunk").groupBy(
-        F.col("at._id").alias("_id"), F.col("at._hash").alias("_hash")).agg(
-        F.map_from_entries(F.collect_set(F.struct("at.place", "text"))).alias("repeats"))
+    places = line_pairs(docs).checkpoint()
+    groups = places.groupBy("pair").agg(F.min("at").alias("kept"), F.count("*").alias("n"))
+    # One line three times in a row is two equal pairs, but no block that is repeated.
+    apart = "at._id <> kept._id OR at._hash <> kept._hash OR at.first > kept.last"
+    later = places.join(groups.where("n > 1").select("pair", "kept"), "pair").where(
+        f"at <> kept AND ({apart})")
+    return later.groupBy(*[F.col(f"at.{k}").alias(k) for k in KEY]).agg(F.flatten(F.collect_set(
+        F.sequence("at.first", "at.last"))).alias("repeats"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``."""
-    keyed = docs.select(F.struct("*").alias("_document"), *[
-        c for c in (F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), text_hash().alias("_hash"),
-                    F.col("text").alias("text"))])
-    joined = keyed.join(repeated_chunks(docs), KEY, "left")
-    cut = with_chunks(joined.withColumn("whole", F.col("text")).withColumn(
-        "text", F.when(F.col("repeats").isNotNull(), F.col("text"))))
-    other = lambda chunk, i: ~F.coalesce(F.element_at("repeats", i) == chunk, F.lit(False))
-    text = F.when(F.col("repeats").isNull(), F.col("whole")).otherwise(
-        F.array_join(F.filter("chunks", other), "\n"))
+    """``docs`` with repeated blocks taken out of ``text``."""
+    joined = docs.select(F.struct("*").alias("_document"), *_key()).join(
+        repeated_lines(docs), KEY, "left")
+    whole = F.col("_document")["text"]
+    cut = joined.withColumn("_lines", F.when(F.col("repeats").isNotNull(), F.split(whole, "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "repeats")
+    text = F.when(F.col("repeats").isNull(), whole).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n"))
     return cut.withColumn("_text", computed_here(text)).select(*[
         F.col("_text").alias(c) if c == "text" else F.col("_document")[c].alias(c)
         for c in docs.columns])
