@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance, from a weighted de Bruijn graph.
 
-Texts are split into pieces at punctuation.  An edge of the graph is a run of ``LONGEST``
-words; it leads from the node of its first words to the node of its last ones and weighs as
-much as it occurs.  Only edges are counted in the texts.  Each word position starts one edge,
+Texts are split into pieces at punctuation.  An edge of the graph is a run of three words; it
+leads from the node of its first two to the node of its last two and weighs as much as it
+occurs.  Only edges are counted in the texts.  Each word position starts one edge,
 cut short at the end of a piece, so a shorter phrase occurs as often as the edges that begin
 with it weigh together: the flow out of its node plus the pieces that end there.
 
@@ -18,6 +18,11 @@ empty texts have no phrases; repeated rows count each time.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,34 +35,82 @@ MIN_COUNT = 10
 TOP = 2000
 COVERED_PERCENT = 50  # share of a phrase's places within one longer phrase
 SCALE = 1_000_000
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SAMPLE = 0.01  # share of the documents that shows which nodes are busy
 _SALTS = 64
+_EDGES_IN_MEMORY = 500_000
+_PIECES = re.compile(rb"[.,;:!?\x0A-\x0D]")
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges with their counts so far, whenever many different ones have come together."""
+    found: dict[str, Counter] = defaultdict(Counter)
+
+    def counts() -> Iterator[pa.RecordBatch]:
+        for lang, edges in found.items():
+            first, second, third = zip(*edges, strict=True)
+            nodes = [a if b is None else a + b" " + b for a, b in zip(first, second, strict=True)]
+            yield pa.record_batch([
+                pa.repeat(lang, len(nodes)), pa.array(nodes, pa.binary()).cast(pa.string()),
+                pa.array(third, pa.binary()).cast(pa.string()), pa.array(edges.values(), pa.int64())],
+                ["lang", "node", "next", "n"])
+        found.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(),
+                              strict=True):
+            edges = found[lang]
+            for piece in _PIECES.split(text.lower()):  # bytes: only A-Z have a lower case
+                if words := piece.split():
+                    edges.update(zip(words, [*words[1:], None], [*words[2:], None, None]))
+            if not edges:
+                del found[lang]
+            elif len(edges) > _EDGES_IN_MEMORY:
+                yield from counts()
+    yield from counts()
 
 
 def edges(docs: DataFrame) -> DataFrame:
-    """(lang, phrase, n): runs of ``LONGEST`` words, and the shorter ones that end a piece."""
-    pieces = F.split(F.translate("text", UPPER, LOWER), r"[.,;:!?\x0A-\x0D]")
-    words = F.transform(pieces, lambda p: F.array_remove(F.split(p, r"[\x20\x09]+"), ""))
-    runs = F.transform(words, lambda w: F.transform(
-        w, lambda _, i: F.array_join(F.slice(w, i + 1, LONGEST), " ")))
-    # explode_outer adds no filter on the array, which would build it a second time.
-    return (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                        F.explode_outer(F.flatten(runs)).alias("phrase"))
-            .where("phrase IS NOT NULL").groupBy("lang", "phrase").agg(F.count("*").alias("n")))
+    """(lang, node, next, n): two words and the one after them, counted in parts.
+
+    At the end of a piece ``next`` is null, and the last word is a node by itself.
+    """
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                       F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        _counted, "lang string, node string, next string, n long")
+
+
+def busy_nodes(docs: DataFrame) -> list[str]:
+    """Nodes with a thousandth of all edges or more, as far as a sample of the texts tells.
+
+    They are only spread over more tasks, so the counts don't depend on the sample.
+    """
+    nodes = edges(docs.sample(SAMPLE, seed=1)).groupBy("node").agg(F.sum("n").alias("n")).checkpoint()
+    least = (nodes.agg(F.sum("n")).first()[0] or 0) / 1000
+    return [r["node"] for r in nodes.where((F.col("n") >= least) & F.contains("node", F.lit(" ")))
+            .select("node").collect()]
 
 
-def frequent_phrases(weighted: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of all phrases up to ``LONGEST`` words found ``MIN_COUNT`` times or more.
+def frequent_phrases(docs: DataFrame) -> DataFrame:
+    """(lang, phrase, n) of all phrases up to three words found ``MIN_COUNT`` times or more.
 
-    The empty phrase stands for all words of the language.
+    The empty phrase stands for all words of the language.  Edges move once, to the task of
+    their node, where both are counted; only sums for words and frequent phrases move again.
     """
-    begins = F.array_distinct(F.array(F.lit(""), *[
-        F.substring_index("phrase", " ", k) for k in range(1, LONGEST)]))
-    whole = F.when((F.col("n") >= MIN_COUNT) & (n_words() == LONGEST), F.array("phrase"))
-    phrases = F.concat(begins, F.coalesce(whole, F.array().cast("array<string>")))
-    flows = weighted.select("lang", F.explode(phrases).alias("phrase"), "n")
-    return flows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
-        (F.col("n") >= MIN_COUNT) | (F.col("phrase") == ""))
+    busy = F.col("node").isin(busy_nodes(docs))
+    salted = F.concat_ws(" ", "node", F.pmod(F.xxhash64("next"), F.lit(_SALTS)))
+    placed = edges(docs).withColumn("node", F.when(busy, salted).otherwise(F.col("node")))
+    counted = placed.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    frequent = F.when(F.col("next").isNotNull() & (F.col("n") >= MIN_COUNT), F.array(F.lit(None), "next"))
+    flows = counted.select("lang", "node", F.explode(F.coalesce(frequent, F.array(F.lit(None)))).alias(
+        "next"), "n").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+
+    node, word = F.substring_index("node", " ", 2), F.substring_index("node", " ", 1)
+    whole = (F.col("n") >= MIN_COUNT) | (F.col("node") != node)  # or one part of a busy node
+    phrases = (F.when(F.col("next").isNotNull(), F.array(F.concat_ws(" ", node, "next")))
+               .when(whole & (node != word), F.array(F.lit(""), word, node))
+               .otherwise(F.array(F.lit(""), word)))
+    return flows.select("lang", F.explode(phrases).alias("phrase"), "n").groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n")).where((F.col("n") >= MIN_COUNT) | (F.col("phrase") == ""))
 
 
 def n_words(phrase: str = "phrase") -> Column:
@@ -135,7 +188,7 @@ def fixed_expressions(frequent: DataFrame) -> DataFrame:
 def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language with ``rank``, counts, score and fixed expression."""
     checkpoint_root(docs.sparkSession)
-    frequent = frequent_phrases(edges(docs)).checkpoint()
+    frequent = frequent_phrases(docs).checkpoint()
     phrases = uncovered(rated(frequent).checkpoint())
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # A first selection in parts leaves few rows for the ranking of a whole language.

@@ -8,13 +8,15 @@ from stay_analytics.llm import collocations as c
 
 from .rows import SCHEMA, odd_documents
 
+LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+
 
 def counted(rows):
     """The same ranking from counts of all phrases."""
     found, words = defaultdict(Counter), Counter()
     for lang, text in rows:
         lang = lang or "und"
-        for piece in re.split("[.,;:!?\x0a-\x0d]", (text or "").translate(str.maketrans(c.UPPER, c.LOWER))):
+        for piece in re.split("[.,;:!?\x0a-\x0d]", (text or "").translate(LOWER)):
             w = re.findall("[^ \t]+", piece)
             words[lang] += len(w)
             found[lang].update(tuple(w[i:i + k]) for k in (1, 2, 3) for i in range(len(w) - k + 1))
