@@ -30,7 +30,7 @@ from stay_analytics.llm.documents import read_documents
 from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.session import checkpoint_root
 
-LONGEST = 3
+LONGEST = 3  # words of an edge
 MIN_COUNT = 10
 TOP = 2000
 COVERED_PERCENT = 50  # share of a phrase's places within one longer phrase
@@ -49,10 +49,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, edges in found.items():
             first, second, third = zip(*edges, strict=True)
             nodes = [a if b is None else a + b" " + b for a, b in zip(first, second, strict=True)]
+            # Neighbours that begin alike take less room on their way.
             yield pa.record_batch([
                 pa.repeat(lang, len(nodes)), pa.array(nodes, pa.binary()).cast(pa.string()),
                 pa.array(third, pa.binary()).cast(pa.string()), pa.array(edges.values(), pa.int64())],
-                ["lang", "node", "next", "n"])
+                ["lang", "node", "next", "n"]).sort_by("node")
         found.clear()
 
     for batch in batches:
@@ -90,32 +91,32 @@ def busy_nodes(docs: DataFrame) -> list[str]:
             .select("node").collect()]
 
 
-def frequent_phrases(docs: DataFrame) -> DataFrame:
+def phrase_counts(docs: DataFrame) -> DataFrame:
     """(lang, phrase, n) of all phrases up to three words found ``MIN_COUNT`` times or more.
 
-    The empty phrase stands for all words of the language.  Edges move once, to the task of
-    their node, where both are counted; only sums for words and frequent phrases move again.
+    Single words are all there, however rare.  Edges move once, to the task of their node, where
+    both are counted; only sums for words and frequent phrases move again.
     """
-    busy = F.col("node").isin(busy_nodes(docs))
-    salted = F.concat_ws(" ", "node", F.pmod(F.xxhash64("next"), F.lit(_SALTS)))
-    placed = edges(docs).withColumn("node", F.when(busy, salted).otherwise(F.col("node")))
+    spread = F.concat("node", F.lit(" "), F.coalesce("next", F.lit("")))
+    placed = edges(docs).withColumn("node", F.when(F.col("node").isin(busy_nodes(docs)), spread)
+                                    .otherwise(F.col("node")))
     counted = placed.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
     frequent = F.when(F.col("next").isNotNull() & (F.col("n") >= MIN_COUNT), F.array(F.lit(None), "next"))
     flows = counted.select("lang", "node", F.explode(F.coalesce(frequent, F.array(F.lit(None)))).alias(
         "next"), "n").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
 
     node, word = F.substring_index("node", " ", 2), F.substring_index("node", " ", 1)
-    whole = (F.col("n") >= MIN_COUNT) | (F.col("node") != node)  # or one part of a busy node
+    # The edges of a busy node are in many tasks, and none of them knows the whole flow.
+    kept = (F.col("n") >= MIN_COUNT) | (F.col("node") != node)
     phrases = (F.when(F.col("next").isNotNull(), F.array(F.concat_ws(" ", node, "next")))
-               .when(whole & (node != word), F.array(F.lit(""), word, node))
-               .otherwise(F.array(F.lit(""), word)))
+               .when(kept & (node != word), F.array(word, node)).otherwise(F.array(word)))
     return flows.select("lang", F.explode(phrases).alias("phrase"), "n").groupBy("lang", "phrase").agg(
-        F.sum("n").alias("n")).where((F.col("n") >= MIN_COUNT) | (F.col("phrase") == ""))
+        F.sum("n").alias("n")).where((F.col("n") >= MIN_COUNT) | (n_words() == 1))
 
 
 def n_words(phrase: str = "phrase") -> Column:
     spaces = F.char_length(phrase) - F.char_length(F.replace(F.col(phrase), F.lit(" "), F.lit("")))
-    return F.when(F.col(phrase) == "", 0).otherwise(spaces + 1)
+    return spaces + 1
 
 
 def _part(words: Column, start: Column | int, size: Column | int) -> Column:
@@ -188,7 +189,8 @@ def fixed_expressions(frequent: DataFrame) -> DataFrame:
 def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of each language with ``rank``, counts, score and fixed expression."""
     checkpoint_root(docs.sparkSession)
-    frequent = frequent_phrases(docs).checkpoint()
+    counted = phrase_counts(docs).checkpoint()
+    frequent = counted.where(F.col("n") >= MIN_COUNT)
     phrases = uncovered(rated(frequent).checkpoint())
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # A first selection in parts leaves few rows for the ranking of a whole language.
@@ -196,7 +198,7 @@ def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
     phrases = phrases.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
     phrases = phrases.withColumn("rank", F.row_number().over(
         Window.partitionBy("lang").orderBy(*best)).cast("long")).where(F.col("rank") <= top)
-    words = frequent.where("phrase = ''").select("lang", F.col("n"))
+    words = counted.where(n_words() == 1).groupBy("lang").agg(F.sum("n").alias("n"))
     return (phrases.join(broadcast_if_small(words), "lang")
             .join(fixed_expressions(frequent), ["lang", "phrase"], "left")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score",

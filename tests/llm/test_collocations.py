@@ -70,7 +70,7 @@ def test_a_part_of_the_ranking_is_its_beginning(spark):
 
 
 def test_counts_beyond_64_bits(spark):
-    rows = [("en", "", 10 ** 14), ("en", "a", 3 * 10 ** 12), ("en", "b", 2 * 10 ** 12),
+    rows = [("en", "a", 3 * 10 ** 12), ("en", "b", 2 * 10 ** 12),
             ("en", "a b", 10 ** 12)]
     r = c.rated(spark.createDataFrame(rows, "lang string, phrase string, n long")).first()
     assert r["score"] == 10 ** 6 // 6
@@ -82,3 +82,11 @@ def test_odd_rows(spark):
     assert {tuple(r)[:8] for r in got.collect()} == counted(
         [(r["lang"], r["text"]) for r in docs.collect()])
     assert c.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_busy_nodes_are_counted_whole(spark, monkeypatch):
+    rows = made_up_rows()
+    monkeypatch.setattr(c, "SAMPLE", 1.0)
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert "new york" in c.busy_nodes(docs)
+    assert {tuple(r)[:8] for r in c.collocations(docs).collect()} == counted(rows)
