@@ -37,7 +37,7 @@ COVERED_PERCENT = 50  # share of a phrase's places within one longer phrase
 SCALE = 1_000_000
 SAMPLE = 0.01  # share of the documents that shows which nodes are busy
 _SALTS = 64
-_EDGES_IN_MEMORY = 500_000
+_EDGES_IN_MEMORY = 700_000
 _PIECES = re.compile(rb"[.,;:!?\x0A-\x0D]")
 
 
@@ -155,7 +155,7 @@ def uncovered(phrases: DataFrame) -> DataFrame:
 
 
 def fixed_expressions(frequent: DataFrame) -> DataFrame:
-    """(lang, phrase, expression): the path that each frequent edge lies on, as one phrase."""
+    """(lang, phrase, expression): the path of each frequent edge that has neighbours on it."""
     checkpoint_root(frequent.sparkSession)
     words = F.split("phrase", " ")
     edge = frequent.where(n_words() == LONGEST).select(
@@ -165,25 +165,23 @@ def fixed_expressions(frequent: DataFrame) -> DataFrame:
     through = frequent.select("lang", F.col("phrase").alias("node"), "n")
     before = edge.select("lang", F.col("end").alias("node"), "n", F.col("phrase").alias("before"))
     after = edge.select("lang", F.col("start").alias("node"), "n", "phrase")
-    joined = through.join(before, ["lang", "node", "n"]).join(after, ["lang", "node", "n"]).select(
-        "lang", "phrase", "before")
+    joined = through.join(before, ["lang", "node", "n"]).join(after, ["lang", "node", "n"])
     # Each edge looks ever further back: in every round twice as far as in the one before.
-    seen = edge.join(joined, ["lang", "phrase"], "left").select(
-        "lang", "phrase", F.coalesce("before", "phrase").alias("first"),
-        F.when(F.col("before").isNull(), 0).otherwise(1).alias("steps")).checkpoint()
+    seen = joined.select("lang", "phrase", F.col("before").alias("first"), F.lit(1).alias("steps")).checkpoint()
     total = None
     while total != (now := seen.agg(F.sum("steps")).first()[0]):
         total = now
         back = seen.select("lang", F.col("phrase").alias("first"), F.col("first").alias("further"),
                            F.col("steps").alias("more"))
-        seen = seen.join(back, ["lang", "first"]).select(
-            "lang", "phrase", F.col("further").alias("first"),
-            (F.col("steps") + F.col("more")).alias("steps")).checkpoint()
-    path = F.sort_array(F.collect_list(F.struct("steps", "phrase")))
-    added = F.transform(F.slice("path", 2, F.size("path")), lambda e: F.substring_index(e["phrase"], " ", -1))
+        seen = seen.join(back, ["lang", "first"], "left").select(
+            "lang", "phrase", F.coalesce("further", "first").alias("first"),
+            (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")).checkpoint()
+    path = F.transform(F.sort_array(F.collect_list(F.struct("steps", "phrase"))), lambda e: e["phrase"])
+    added = F.transform("path", lambda e: F.substring_index(e, " ", -1))
     paths = seen.groupBy("lang", "first").agg(path.alias("path")).select(
-        "lang", "path", F.array_join(F.concat(F.array("first"), added), " ").alias("expression"))
-    return paths.select("lang", F.explode("path.phrase").alias("phrase"), "expression")
+        "lang", F.concat(F.array("first"), "path").alias("path"),
+        F.concat_ws(" ", "first", added).alias("expression"))
+    return paths.select("lang", F.explode("path").alias("phrase"), "expression")
 
 
 def collocations(docs: DataFrame, top: int = TOP) -> DataFrame:
