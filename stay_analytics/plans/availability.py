@@ -168,7 +168,7 @@ def distinct_reservations(reservation: DataFrame) -> DataFrame:
 def double_booking_pairs(reservation: DataFrame) -> DataFrame:
     """Every pair of distinct reservations of one room whose inclusive ranges overlap.
 
-    ``overlap_days`` counts the calendar days both ranges share.
+    ``overlap_days`` counts the calendar days both ranges share, none if a stay is reversed.
     """
     once = distinct_reservations(reservation)
     pairs = overlap_pairs(once, once, left_key="room_id", right_key="room_id",
@@ -176,14 +176,15 @@ def double_booking_pairs(reservation: DataFrame) -> DataFrame:
                           condition=F.col("l_id") < F.col("r_id"))
     shared = F.datediff(F.least("l_end", "r_end"), F.greatest("l_start", "r_start")) + 1
     return pairs.select(F.col("key").alias("room_id"), F.col("l_id").alias("first_id"),
-                        F.col("r_id").alias("second_id"), shared.cast("int").alias("overlap_days"))
+                        F.col("r_id").alias("second_id"),
+                        F.greatest(F.lit(0), shared).cast("int").alias("overlap_days"))
 
 
 DOUBLE_BOOKING_PAIRS_SQL = """
 WITH once AS (SELECT DISTINCT id, room_id, start_date, end_date FROM reservation)
 SELECT a.room_id, a.id AS first_id, b.id AS second_id,
-       CAST(date_diff('day', greatest(a.start_date, b.start_date),
-                      least(a.end_date, b.end_date)) + 1 AS INTEGER) AS overlap_days
+       CAST(greatest(0, date_diff('day', greatest(a.start_date, b.start_date),
+                                  least(a.end_date, b.end_date)) + 1) AS INTEGER) AS overlap_days
 FROM once a JOIN once b ON a.room_id = b.room_id AND a.id < b.id
  AND a.start_date <= b.end_date AND a.end_date >= b.start_date
 """

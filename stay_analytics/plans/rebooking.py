@@ -11,8 +11,9 @@ occupancy instead of pairing stays with every room of the type.  The first
 free rank is the smallest rank missing from that busy set, found with joins
 on (stay, rank) rather than by gathering each stay's busy set.  Stays proposing
 the same room with overlapping dates are settled by id: the smaller id wins,
-the others look again next round.  Every round places at least one stay per
-contested room, and occupancy is saved with a reliable checkpoint each round.
+the others look again next round.  A stay holds its room until it has moved, so
+nobody is moved on top of a stay that turns out to be stuck.  Rounds end when one
+moves nobody; occupancy is saved with a reliable checkpoint each round.
 
 Stays of rooms with an unknown type, or whose type has no free room for their
 dates, are reported with status ``no_free_room`` and keep their room.
@@ -71,26 +72,22 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame) -> DataFrame:
     movers = double_booking_pairs(once).select(F.col("second_id").alias("id")).distinct()
     stays = once.join(rooms.select("room_id", "type_group"), "room_id", "left")
     pending = stays.join(movers, "id", "left_semi").checkpoint(eager=True)
-    occupancy = stays.join(movers, "id", "left_anti") \
-        .select("room_id", "type_group", "start_date", "end_date").checkpoint(eager=True)
+    occupancy = stays.select("id", "room_id", "type_group", "start_date", "end_date") \
+        .checkpoint(eager=True)
+    counts = rooms.select("type_group", "type_rooms").distinct()
 
-    placed = []
-    no_room = [pending.where(F.col("type_group").isNull())
-               .select("id", F.col("room_id").alias("from_room_id"))]
-    pending = pending.where(F.col("type_group").isNotNull())
-    while not pending.isEmpty():
-        busy = overlap_pairs(pending, occupancy, left_key="type_group", right_key="type_group",
+    moved = pending.select("id", F.col("room_id").alias("from_room_id"),
+                           F.col("room_id").alias("to_room_id")).limit(0)
+    while True:
+        busy = overlap_pairs(pending.where(F.col("type_group").isNotNull()), occupancy,
+                             left_key="type_group", right_key="type_group",
                              left_carry=["id"], right_carry=["room_id"], prune_right=True)
         busy_ranks = busy.join(rooms.select(F.col("room_id").alias("r_room_id"), "type_rank"),
                                "r_room_id").select(F.col("l_id").alias("id"), "type_rank") \
             .distinct()
-        with_free = pending.join(_first_free_rank(busy_ranks), "id", "left").withColumn(
-            "_free_rank", F.coalesce(F.col("_free_rank"), F.lit(1).cast("bigint")))
-        counts = rooms.select("type_group", "type_rooms").distinct()
-        with_free = with_free.join(counts, "type_group", "left").checkpoint(eager=True)
-        hopeless = with_free.where(F.col("_free_rank") > F.col("type_rooms"))
-        no_room.append(hopeless.select("id", F.col("room_id").alias("from_room_id")))
-        proposals = with_free.where(F.col("_free_rank") <= F.col("type_rooms")).join(
+        # A waiting stay holds its own room, so it always finds some rank busy.
+        proposals = pending.join(_first_free_rank(busy_ranks), "id").join(counts, "type_group") \
+            .where(F.col("_free_rank") <= F.col("type_rooms")).join(
             rooms.select(F.col("type_group"), F.col("type_rank").alias("_free_rank"),
                          F.col("room_id").alias("to_room_id")), ["type_group", "_free_rank"]) \
             .select("id", "room_id", "type_group", "start_date", "end_date", "to_room_id") \
@@ -100,22 +97,16 @@ def rebook_conflicts(reservation: DataFrame, room: DataFrame) -> DataFrame:
                                 condition=F.col("r_id") < F.col("l_id")) \
             .select(F.col("l_id").alias("id")).distinct()
         winners = proposals.join(clashes, "id", "left_anti").checkpoint(eager=True)
-        placed.append(winners.select("id", F.col("room_id").alias("from_room_id"), "to_room_id"))
-        occupancy = occupancy.unionByName(winners.select(
-            F.col("to_room_id").alias("room_id"), "type_group", "start_date", "end_date")) \
-            .checkpoint(eager=True)
-        pending = proposals.join(clashes, "id", "left_semi") \
-            .select("id", "room_id", "type_group", "start_date", "end_date") \
+        if winners.isEmpty():
+            break
+        moved = moved.unionByName(
+            winners.select("id", F.col("room_id").alias("from_room_id"), "to_room_id"))
+        occupancy = occupancy.join(winners, "id", "left_anti").unionByName(winners.select(
+            "id", F.col("to_room_id").alias("room_id"), "type_group", "start_date", "end_date")) \
             .checkpoint(eager=True)
+        pending = pending.join(winners, "id", "left_anti").checkpoint(eager=True)
 
-    moved = None
-    for part in placed:
-        moved = part if moved is None else moved.unionByName(part)
-    result = moved.select(F.col("id").alias("reservation_id"), "from_room_id", "to_room_id",
-                          F.lit("moved").alias("status")) if moved is not None else None
-    for part in no_room:
-        rows = part.select(F.col("id").alias("reservation_id"), "from_room_id",
-                           F.lit(None).cast("bigint").alias("to_room_id"),
-                           F.lit("no_free_room").alias("status"))
-        result = rows if result is None else result.unionByName(rows)
-    return result
+    stuck = pending.select("id", F.col("room_id").alias("from_room_id"),
+                           F.lit(None).cast("bigint").alias("to_room_id"))
+    return moved.withColumn("status", F.lit("moved")).unionByName(
+        stuck.withColumn("status", F.lit("no_free_room"))).withColumnRenamed("id", "reservation_id")

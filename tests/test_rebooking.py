@@ -17,6 +17,11 @@ def _check_plan(spark, reservation, room, plan):
     after = (once.join(stuck, "id", "left_anti").join(moves, "id", "left")
              .withColumn("room_id", F.coalesce("to_room_id", "room_id")).drop("to_room_id"))
     assert availability.double_booking_pairs(after).count() == 0
+    # Stuck stays keep their room, and nobody may be moved on top of them.
+    everyone = (once.join(moves, "id", "left")
+                .withColumn("room_id", F.coalesce("to_room_id", "room_id")).drop("to_room_id"))
+    left = availability.double_booking_pairs(everyone)
+    assert left.join(moves, F.col("id").isin(F.col("first_id"), F.col("second_id"))).count() == 0
     before_pairs = availability.double_booking_pairs(once)
     movers = {r.second_id for r in before_pairs.select("second_id").collect()}
     assert {r.reservation_id for r in plan.collect()} == movers
