@@ -4,7 +4,9 @@ Every pair of neighbouring words of every text is hashed and joined with the pai
 the templates.  A hit at word d of the text and word t of the template votes for the
 diagonal d - t, the place where the template would begin.  A phrase stands in the text
 where all its pairs vote for one diagonal.  A notice may have lost or gained words, so
-diagonals a few words apart are merged, and it counts if enough of its pairs were found.
+diagonals a few words apart are merged.  The hits of such a span are then aligned with the
+notice, and it counts if enough of its pairs stand in the text in their order.  The score is
+the share found of the best phrase or notice, and 0 without any.
 
 Null texts count as empty.  Each row is judged on its own, repeated rows included.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +48,7 @@ GRAM = 2
 # Diagonals at most this many words apart may belong to one edited notice.
 NEAR = 4
 MIN_FOUND = 0.6
+WIDTH = 64  # more than the positions of any template
 
 
 def _template_positions() -> list[tuple[int, int, str, bool, int, int]]:
@@ -82,6 +86,28 @@ def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(grams[place])], ["row", "doc_id", "n_words", "place", "gram"])
 
 
+def aligned_pairs(hits: np.ndarray) -> int:
+    """How many pairs of a notice stand in the text in their order, from sorted place * WIDTH + position.
+
+    Each position counts once, and neighbouring hits lie at most ``NEAR`` diagonals apart.
+    """
+    best: dict[int, tuple[int, int]] = {}  # position: (pairs up to it, diagonal)
+    most = 0
+    for hit in hits.tolist():
+        place, position = divmod(hit, WIDTH)
+        diagonal = place - position
+        near = [n for p, (n, d) in best.items() if p < position and abs(d - diagonal) <= NEAR]
+        n, old = 1 + max(near, default=0), best.get(position, (0, diagonal))
+        if n >= old[0] or abs(old[1] - diagonal) > NEAR:
+            best[position] = n, diagonal
+        most = max(most, n)
+    return most
+
+
+def _aligned(hits: pd.Series) -> pd.Series:
+    return hits.map(lambda x: 0 if x is None else aligned_pairs(x))
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, places) with places as (start, label, is_phrase, found share)."""
     # A few hundred rows, written above: small enough to send to every task.
@@ -96,7 +122,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             .withColumn("diagonal", F.col("place") - F.col("position")).repartition("row"))
     # All that follows needs the rows of a text together and keeps this partitioning.
     votes = hits.groupBy("row", "template", "diagonal").agg(
-        F.count("template").alias("votes"), F.max("doc_id").alias("doc_id"),
+        F.collect_list(F.col("place") * WIDTH + F.col("position")).alias("hits"), F.max("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"), F.first("label").alias("label"),
         F.first("is_phrase").alias("is_phrase"), F.first("pairs").alias("pairs"))
     along = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -105,11 +131,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(along))
              .groupBy("row", "template", "span").agg(
-                 F.min("diagonal").alias("start"), F.sum("votes").alias("votes"),
+                 F.min("diagonal").alias("start"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
                  F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
                  F.first("label").alias("label"), F.first("is_phrase").alias("is_phrase"),
                  F.first("pairs").alias("pairs")))
-    found = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
+    # Most spans have too few hits to be a notice and need no alignment.
+    enough = ~F.col("is_phrase") & (F.size("hits") >= MIN_FOUND * F.col("pairs"))
+    spans = spans.withColumn(
+        "aligned", F.pandas_udf(_aligned, "long")(F.when(enough, F.col("hits"))))
+    found = F.when(F.col("is_phrase"), F.size("hits")).otherwise(F.col("aligned")) / F.col("pairs")
     holds = F.when(F.col("is_phrase"), found == 1).otherwise(found >= MIN_FOUND)
     place = F.struct(F.greatest("start", F.lit(0)).alias("start"), "label", "is_phrase",
                      found.alias("found"))
