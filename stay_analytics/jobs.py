@@ -14,15 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stay_analytics.plans import (
+    alternatives,
     approximate,
     availability,
+    booking,
     catalog,
     charge_model,
+    demand,
     facilities,
     forecast,
     guests,
     ingest,
     integrity,
+    invoices,
     loading,
     occupancy,
     payments,
@@ -36,6 +40,7 @@ from stay_analytics.plans import (
 from stay_analytics.schema import PAYMENT_SCHEMA
 from stay_analytics.session import apply_runtime_settings, new_work_dir
 from stay_analytics.sources.store import VersionedStore
+from stay_analytics.sources.table_set import TableSet
 from stay_analytics.sources.tables import load_tables, table_path, typed_table_scan as read_typed
 from stay_analytics.streaming import aggregates as stream_aggregates
 from stay_analytics.streaming import feed as feed_stream
@@ -107,6 +112,11 @@ def available_rooms_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  *availability.FREE_ROOM_RANGE)
 
 
+def request_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alternatives.request_alternatives(
+        *_tables(spark, data_dir, "room_request", "room", "reservation"))
+
+
 def double_booking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.double_booking_pairs(*_tables(spark, data_dir, "reservation"))
 
@@ -214,6 +224,33 @@ def update_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.write_room_version(store, ingest.update_room_availability(room, counts))
 
 
+def _bookable(spark: SparkSession, data_dir: str) -> TableSet:
+    """The stored tables that bookings change; their files stay where they are."""
+    names = ("reservation", "payment", "room")
+    _tables(spark, data_dir, *names)  # Rejects files without the declared columns.
+    tables = booking.booking_tables(spark, new_work_dir(spark, "bookings"))
+    tables.commit(tables.snapshot(), replace={n: table_path(data_dir, n) for n in names})
+    return tables
+
+
+def commit_reservation_feed(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
+                            ) -> DataFrame:
+    """Reservations, payments and room flags of the whole feed, published together."""
+    feed, guest = _tables(spark, data_dir, "reservation_feed", "guest")
+    return booking.commit_reservation_feed(_bookable(spark, data_dir), feed, guest, now)
+
+
+def merge_duplicate_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of merged guests, after their reservations were published under one id each."""
+    guest, reservation = _tables(spark, data_dir, "guest", "reservation")
+    tables = _bookable(spark, data_dir)
+    clusters = guests.guest_identity_clusters(guest).checkpoint()
+    before = tables.snapshot()
+    after = tables.commit(before, replace={"reservation": tables.write_part(
+        "reservation", guests.merged_reservations(reservation, clusters))})
+    return guests.merged_profiles(guest, clusters, tables.read("reservation", after))
+
+
 # Occupancy, revenue, guest and amenity analytics.
 
 def room_occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +261,10 @@ def room_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.room_utilization(*_tables(spark, data_dir, "room", "reservation"))
 
 
+def room_type_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.room_type_shortage(*_tables(spark, data_dir, "room", "reservation"))
+
+
 def revenue_per_available_room(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.revenue_per_available_room(
         *_tables(spark, data_dir, "room", "reservation", "transaksi"))
@@ -324,6 +365,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_reconciliation(payment, new, transaksi, reservation)
 
 
+def reservation_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    bills = invoices.reservation_invoices(*_tables(
+        spark, data_dir, "reservation", "guest", "room", "transaksi", "hotelfacility", "payment"))
+    return invoices.write_invoices(bills, f"{new_work_dir(spark, 'invoices')}/bills")
+
+
 def stream_process_payment(spark: SparkSession, data_dir: str, now: dt.datetime | None = None
                            ) -> DataFrame:
     """The same payments from the stream, dated ``now`` or else when each batch is processed."""

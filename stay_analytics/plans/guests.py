@@ -254,3 +254,33 @@ def guest_identity_clusters(guest: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("guest_id"), F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def merged_reservations(reservation: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Reservation rows with each ``customer_id`` replaced by the smallest id of its person.
+
+    Null and unknown ids, repeated rows and all other columns stay as they are.  Only ids that
+    change are looked up, so a guest with very many stays moves only if they are a duplicate.
+    """
+    moved = clusters.where(F.col("guest_id") != F.col("cluster_id")).select(
+        F.col("guest_id").alias("customer_id"), "cluster_id")
+    return reservation.join(broadcast_if_small(moved), "customer_id", "left") \
+        .withColumn("customer_id", F.coalesce("cluster_id", "customer_id")) \
+        .select(*reservation.columns)
+
+
+def merged_profiles(guest: DataFrame, clusters: DataFrame, merged: DataFrame) -> DataFrame:
+    """One profile per person: the ids, names, emails and phones of all their guest rows.
+
+    ``merged`` holds the reservations after the merge; stays count once per reservation id.
+    Lists are sorted, by code point if text, and hold each stored spelling once.
+    """
+    values = lambda column: F.array_sort(F.collect_set(column))
+    profiles = guest.join(clusters, guest["id"] == clusters["guest_id"]).groupBy("cluster_id").agg(
+        values("id").alias("merged_ids"), values("name").alias("names"),
+        values("email").alias("emails"), values("phone").alias("phones"))
+    stays = merged.select("customer_id", "id").distinct().groupBy("customer_id") \
+        .agg(F.count("id").alias("stays"))
+    return profiles.join(stays, F.col("cluster_id") == F.col("customer_id"), "left").select(
+        F.col("cluster_id").alias("guest_id"), "merged_ids", "names", "emails", "phones",
+        F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"))
