@@ -10,7 +10,7 @@ their own group, and nothing is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,20 +18,19 @@ from stay_analytics.functions.columns import CHARGE_SUM_TYPE
 from stay_analytics.operators.joins import broadcast_if_small
 from stay_analytics.plans.ingest import DELIVERY_KEY
 from stay_analytics.schema import TRANSAKSI
+from stay_analytics.streaming.batch_table import BatchTable, newest_rows
 
 # Feed rows arriving more than this long after booking count as late.
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
-def _upsert_sink(table_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-    return write
-
-
-def start_upsert_stream(updates: DataFrame, table_path: str, checkpoint_dir: str,
+def start_upsert_stream(updates: DataFrame, table: BatchTable | str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    writer = (updates.writeStream.outputMode("update").foreachBatch(_upsert_sink(table_path))
+    """Write each micro-batch's changed groups to ``table``, given as such or by its folder."""
+    if isinstance(table, str):
+        table = BatchTable(updates.sparkSession, table)
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(lambda batch, batch_id: table.write(batch_id, batch))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="30 seconds")
@@ -40,10 +39,7 @@ def start_upsert_stream(updates: DataFrame, table_path: str, checkpoint_dir: str
 
 def current_rows(spark: SparkSession, table_path: str, key: list[str]) -> DataFrame:
     """Newest version of each group (nulls in ``key`` compare equal)."""
-    rows = spark.read.parquet(table_path)
-    newest = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1) \
-        .drop("_n", "batch_id")
+    return newest_rows(BatchTable(spark, table_path).read(), key).drop("batch_id")
 
 
 # Hourly bookings.

@@ -23,7 +23,7 @@ Batches are processed in arrival order, which the feed promises matches
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stay_analytics.functions.columns import ROOM_FLAG_AVAILABLE
 from stay_analytics.plans import ingest
 from stay_analytics.schema import RESERVATION_FEED
+from stay_analytics.streaming.batch_table import BatchTable
 
 # Folder names of the stream's tables inside its store.
 DECISIONS, RESERVATIONS, QUARANTINE, PAYMENTS, ALERTS, ROOMS, MAX_IDS = (
@@ -49,35 +50,30 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.
     return reader.parquet(landing_dir)
 
 
-def _batches_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 @dataclass
 class FeedStore:
     """Folders written by the feed stream under ``root``."""
 
     spark: SparkSession
     root: str
+    _tables: dict[str, BatchTable] = field(default_factory=dict)
 
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
+    def table(self, name: str) -> BatchTable:
+        if name not in self._tables:
+            self._tables[name] = BatchTable(self.spark, f"{self.root.rstrip('/')}/{name}")
+        return self._tables[name]
 
     def batch_path(self, table: str, batch_id: int) -> str:
-        return f"{self.path(table)}/batch_id={batch_id}"
+        return self.table(table).batch_path(batch_id)
 
     def write_batch(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.batch_path(table, batch_id))
+        self.table(table).write(batch_id, df)
 
     def before(self, table: str, batch_id: int) -> DataFrame | None:
-        return _batches_before(self.spark, self.path(table), batch_id)
+        return self.table(table).before(batch_id)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.table(table).read()
 
     def latest_batch(self, table: str) -> DataFrame:
         """Rows of the newest batch folder of ``table``."""
@@ -196,6 +192,11 @@ def ingest_statuses(store: FeedStore) -> DataFrame:
     return store.read(DECISIONS).select("event_id", "reservation_id", "status")
 
 
+def all_reservations(store: FeedStore, stored: DataFrame) -> DataFrame:
+    """The stored reservations followed by every row accepted from the feed so far."""
+    return stored.unionByName(store.read(RESERVATIONS).select(*stored.columns))
+
+
 def payments(store: FeedStore) -> DataFrame:
     return store.read(PAYMENTS).select("reservation_id", "amount", "payment_date")
 
