@@ -25,6 +25,7 @@ def folders(spark, sf_tiny, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     jobs.stream_double_booking_alerts,
     jobs.stream_update_room_availability,
+    jobs.stream_hourly_bookings,
 ])
 def test_streams_read_folders_like_single_files(spark, sf_tiny, folders, job):
     want, got = (Counter(norm_rows(spark_rows(job(spark, path)))) for path in (sf_tiny, folders))
