@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -26,6 +28,7 @@ def folders(spark, sf_tiny, tmp_path_factory):
     jobs.stream_double_booking_alerts,
     jobs.stream_update_room_availability,
     jobs.stream_hourly_bookings,
+    partial(jobs.stream_process_payment, now=dt.datetime(2026, 1, 1)),
 ])
 def test_streams_read_folders_like_single_files(spark, sf_tiny, folders, job):
     want, got = (Counter(norm_rows(spark_rows(job(spark, path)))) for path in (sf_tiny, folders))
