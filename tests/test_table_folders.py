@@ -30,6 +30,7 @@ def folders(spark, sf_tiny, tmp_path_factory):
     jobs.stream_hourly_bookings,
     partial(jobs.stream_process_payment, now=dt.datetime(2026, 1, 1)),
     jobs.stream_reservation_ingest,
+    jobs.stream_revenue_report,
 ])
 def test_streams_read_folders_like_single_files(spark, sf_tiny, folders, job):
     want, got = (Counter(norm_rows(spark_rows(job(spark, path)))) for path in (sf_tiny, folders))
