@@ -37,8 +37,6 @@ KINDS = ["email", "ip", "card", "phone"]
 CONTEXT = 24  # characters before a run that the model looks at
 WORDS = "(?i)phone|tel|call|fax|mobile|card|account|iban|ssn|passport"
 FEATURES = ["digits", "separators", "brackets", "dots", "hyphens", "named", "after_letter"]
-# Labelled runs that the model is fitted to, drawn by hash from the whole corpus.
-SAMPLE_ROWS = 20_000
 MIN_PRECISION = 0.98
 
 
@@ -120,20 +118,23 @@ def _score(model: GBTClassificationModel) -> str:
 
 
 def fit(candidates: DataFrame) -> tuple[str, float] | None:
-    """(score, threshold) from a bounded sample; None if the corpus has no example to learn from."""
-    rows = candidates.select("doc_id", F.explode("candidates").alias("x")).select(
-        F.xxhash64("doc_id", "x.start", "x.found").alias("draw"), "x.*")
-    sample = (rows.orderBy("draw").limit(SAMPLE_ROWS)
-              .select("*", F.col("taken").cast("double").alias("label"),
-                      array_to_vector(F.array(*FEATURES)).alias("features")).checkpoint())
-    held_out = F.pmod("draw", F.lit(3)) == 0
-    train = sample.where(~held_out)
+    """(score, threshold) from all candidates; None if the corpus has no example to learn from.
+
+    Runs with the same features and label are one row, weighted by their number.
+    """
+    runs = candidates.select("doc_id", F.explode("candidates").alias("x")).select(
+        (F.pmod(F.xxhash64("doc_id", "x.start", "x.found"), F.lit(3)) == 0).alias("held_out"), "x.*")
+    runs = (runs.groupBy("held_out", F.col("taken").cast("double").alias("label"), *FEATURES)
+            .agg(F.count("*").cast("double").alias("n"))
+            .withColumn("features", array_to_vector(F.array(*FEATURES))).checkpoint())
+    train = runs.where("NOT held_out")
     if train.select("label").distinct().count() < 2:
         return None
-    score = _score(GBTClassifier(maxDepth=3, maxIter=8, seed=1).fit(train))
-    scored = sample.where(held_out).select("label", F.struct(*FEATURES).alias("x")).select(
-        "label", F.expr(score).alias("score"))
-    by_score = scored.groupBy("score").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    score = _score(GBTClassifier(maxDepth=3, maxIter=8, seed=1, weightCol="n").fit(train))
+    scored = runs.where("held_out").select("label", "n", F.struct(*FEATURES).alias("x")).select(
+        "label", "n", F.expr(score).alias("score"))
+    by_score = scored.groupBy("score").agg(
+        F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n"))
     good = n = 0
     threshold = float("inf")
     for r in sorted(by_score.collect(), key=lambda r: -r["score"]):

@@ -55,6 +55,15 @@ def test_model_learns_and_spares_plain_numbers(spark):
     assert len(rows[600]) == 1 and not rows[601]
 
 
+def test_model_learns_from_rare_examples_in_a_large_corpus(spark):
+    # 200,000 runs of digits made up for the test, all but a few of them plain numbers.
+    rows = spark.range(200_000).selectExpr(
+        "id AS doc_id", "array(named_struct('start', 0L, 'end', 9L, 'found', 'x', 'taken', id % 50000 = 7, "
+        + ", ".join(f"'{name}', IF(id % 50000 = 7, 1D, 0D)" for name in privacy.FEATURES)
+        + ")) AS candidates")
+    assert privacy.fit(rows) is not None
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert privacy.find_personal_data(docs).count() == docs.count()
