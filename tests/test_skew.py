@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stay_analytics.operators import interval_counts
 from stay_analytics.operators.interval_counts import PAIR_WORK_LIMIT, count_overlaps
 from stay_analytics.plans import availability, reports
+from stay_analytics.session import apply_runtime_settings
 
 EPOCH = dt.date(1970, 1, 1)
 # The first day of a 16-day date bucket, so that all test days share one bucket.
@@ -72,3 +74,18 @@ def test_hot_guest_reports_stay_exact(spark):
                                                     "start_date date, end_date date"),
         reservation).collect()
     assert counts[0].overlap_count == n
+
+
+def test_tasks_after_a_shuffle_stay_small(spark):
+    apply_runtime_settings(spark)
+    settings = {"spark.sql.shuffle.partitions": "200",
+                "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        keys = spark.range(8_000_000).select(F.xxhash64("id").alias("key")).distinct()
+        assert keys.rdd.getNumPartitions() >= 5
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
