@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ("guest", "room", "reservation", "hotelfacility", "facilityreservation",
-               "reservationdetail", "transaksi", "room_request", "reservation_feed")
+               "reservationdetail", "transaksi", "payment", "room_request", "reservation_feed")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

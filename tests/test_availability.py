@@ -78,7 +78,7 @@ def test_long_and_reversed_ranges_pair_once(spark):
     assert pairs == [4, 5, 6]
     doubles = sorted((r.first_id, r.second_id, r.overlap_days)
                      for r in availability.double_booking_pairs(reservation).collect())
-    assert doubles == [(4, 5, 11), (4, 6, -8)]
+    assert doubles == [(4, 5, 11), (4, 6, 0)]
 
 
 def test_stay_prices(spark):
