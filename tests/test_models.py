@@ -52,3 +52,10 @@ def test_charge_model_takes_any_number_of_amenities(spark):
     scored = charge_model.charge_amount_model(charges, stays, rooms)
     err = scored.transform(charge_model.held_out_error).first()
     assert scored.count() == 3000 and err.model_mae < 30
+
+
+def test_charges_in_the_same_bins_train_as_one_row(spark):
+    rows = [(float(i % 3), 1.0, 2.0, 3.0, 6.0, i) for i in range(30)]
+    train = spark.createDataFrame(rows, [*charge_model.FEATURES, "room_price"])
+    _, cells = charge_model.binned_charges(train)
+    assert sorted((r.label, r.weight) for r in cells.collect()) == [(13.5, 10), (14.5, 10), (15.5, 10)]
