@@ -100,7 +100,12 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     spread = F.concat("node", F.lit(" "), F.coalesce("next", F.lit("")))
     placed = edges(docs).withColumn("node", F.when(F.col("node").isin(busy_nodes(docs)), spread)
                                     .otherwise(F.col("node")))
-    counted = placed.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    # One text instead of two takes a good deal less room on its way.  No word holds a tab.
+    edge = placed.select("lang", F.concat("node", F.lit("\t"), F.coalesce("next", F.lit(""))).alias("edge"), "n")
+    start, end = F.substring_index("edge", "\t", 1), F.substring_index("edge", "\t", -1)
+    counted = edge.repartition("lang", start).select(
+        "lang", start.alias("node"), F.nullif(end, F.lit("")).alias("next"), "n").groupBy(
+        "lang", "node", "next").agg(F.sum("n").alias("n"))
     frequent = F.when(F.col("next").isNotNull() & (F.col("n") >= MIN_COUNT), F.array(F.lit(None), "next"))
     flows = counted.select("lang", "node", F.explode(F.coalesce(frequent, F.array(F.lit(None)))).alias(
         "next"), "n").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from stay_analytics.llm import collocations as c
 
-from .rows import SCHEMA, odd_documents
+from .rows import SCHEMA, documents, odd_documents
 
 LOWER = {ord(c): ord(c) + 32 for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -90,3 +90,14 @@ def test_busy_nodes_are_counted_whole(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert "new york" in c.busy_nodes(docs)
     assert {tuple(r)[:8] for r in c.collocations(docs).collect()} == counted(rows)
+
+
+def test_edges_move_once_and_as_one_text(spark):
+    counts = c.phrase_counts(documents(spark, ["one two three. one", "four"] * 12))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) == 2
+    assert "edge" in moves[1]
+    assert {(r.phrase, r.n) for r in counts.collect()} == {
+        ("one", 24), ("two", 12), ("three", 12), ("four", 12), ("one two", 12), ("two three", 12),
+        ("one two three", 12)}
